@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.functions.numbers import to_double
-from adfunnel.functions.times import parse_event_time, text_after, text_not_after, ts_lit
+from adfunnel.functions.times import parse_event_time, strip_fraction, text_after, text_not_after, to_text, ts_lit
 from adfunnel.schemas import ANALYTICS_COLUMNS, EVENT_TYPES
 
 
@@ -48,8 +48,8 @@ def is_event_type(types: Sequence[str], column: str = "custom_track") -> Column:
 
 
 def filter_event_type(df: DataFrame, types: Sequence[str] = ("click",)) -> DataFrame:
-    """Events of the given types, by exact match."""
-    return df.where(is_event_type(types))
+    """Events of the given types, by exact match (a filter the scan can use)."""
+    return df.where(F.col("custom_track").isin(list(types)))
 
 
 def time_window(
@@ -89,8 +89,15 @@ def clean_tracking(
     raw = project_tracking(tracking).where(
         F.col("job_id").isNotNull() & F.col("ts").isNotNull() & text_after("ts", lo) & text_not_after("ts", hi)
     )
+    # Once the time parses, its cut text is fixed-width and sorts in time
+    # order, so the exact window test can run on the text and the parse runs once.
+    cut = strip_fraction("ts")
+    if lo is not None:
+        raw = raw.where(cut > F.lit(to_text(lo)))
+    if hi is not None:
+        raw = raw.where(cut <= F.lit(to_text(hi)))
     parsed = cast_bid(with_event_time(raw))
-    return parsed.where(F.col("ts").isNotNull() & time_window(lo, hi))
+    return parsed.where(F.col("ts").isNotNull())
 
 
 def valid_events(
@@ -100,4 +107,4 @@ def valid_events(
     types: Sequence[str] = EVENT_TYPES,
 ) -> DataFrame:
     """Cleaned events of the known types in ``(lo, hi]``: the input of every hourly metric."""
-    return clean_tracking(tracking, lo, hi).where(is_event_type(types))
+    return filter_event_type(clean_tracking(tracking, lo, hi), types)
