@@ -79,14 +79,16 @@ def clean_tracking(
     tracking: DataFrame,
     lo: _dt.datetime | None,
     hi: _dt.datetime | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The cleaning step of a load: project, drop rows without job or time,
     parse time, cast bid, keep events in ``(lo, hi]``.
 
     ``custom_track`` is not filtered here. The text bounds on the raw ``ts``
-    are applied before parsing, so they are pushed to the scan.
+    are applied before parsing, so they are pushed to the scan. ``keep``
+    names further raw columns to carry along.
     """
-    raw = project_tracking(tracking).where(
+    raw = tracking.select(*ANALYTICS_COLUMNS, *keep).where(
         F.col("job_id").isNotNull() & F.col("ts").isNotNull() & text_after("ts", lo) & text_not_after("ts", hi)
     )
     # Once the time parses, its cut text is fixed-width and sorts in time
@@ -105,6 +107,7 @@ def valid_events(
     lo: _dt.datetime | None = None,
     hi: _dt.datetime | None = None,
     types: Sequence[str] = EVENT_TYPES,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Cleaned events of the known types in ``(lo, hi]``: the input of every hourly metric."""
-    return filter_event_type(clean_tracking(tracking, lo, hi), types)
+    return filter_event_type(clean_tracking(tracking, lo, hi, keep), types)

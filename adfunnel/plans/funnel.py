@@ -14,16 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adfunnel.functions import times as tf
 from adfunnel.functions.ids import uuid_v1
 from adfunnel.functions.numbers import to_double
-from adfunnel.functions.times import (
-    event_date,
-    event_hour,
-    format_time,
-    hour_start_text,
-    parse_event_time,
-    strip_fraction,
-)
 from adfunnel.operators import clean, facts, marks, metrics
 from adfunnel.schemas import DEFAULT_SOURCE_LABEL, EVENT_TYPES, FACT_SCHEMA, TRACKING_COLUMNS
 from adfunnel.sources.tables import read_facts, read_job, read_tracking, scan_tracking, table_path
@@ -193,12 +186,12 @@ def drop_null_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strip_fraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tracking(spark, tables_dir)
-    return t.select("create_time", "ts", strip_fraction("ts").alias("ts_cut"))
+    return t.select("create_time", "ts", tf.strip_fraction("ts").alias("ts_cut"))
 
 
 def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tracking(spark, tables_dir)
-    return t.select("create_time", "ts", parse_event_time("ts").alias("event_time"))
+    return t.select("create_time", "ts", tf.parse_event_time("ts").alias("event_time"))
 
 
 def cast_bid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,9 +200,9 @@ def cast_bid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_hour_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = read_tracking(spark, tables_dir).select("create_time", parse_event_time("ts").alias("event_time"))
+    t = read_tracking(spark, tables_dir).select("create_time", tf.parse_event_time("ts").alias("event_time"))
     return t.where(F.col("event_time").isNotNull()).select(
-        "create_time", "event_time", event_date("event_time").alias("event_date"), event_hour("event_time").alias("event_hour")
+        "create_time", "event_time", tf.event_date("event_time").alias("event_date"), tf.event_hour("event_time").alias("event_hour")
     )
 
 
@@ -220,14 +213,14 @@ def format_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
         "dates",
         "hours",
         "updated_at",
-        format_time("updated_at").alias("updated_at_text"),
-        hour_start_text("dates", "hours").alias("hour_start_text"),
+        tf.format_time("updated_at").alias("updated_at_text"),
+        tf.hour_start_text("dates", "hours").alias("hour_start_text"),
     )
 
 
 def assign_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A version-1 UUID per timed raw event, carrying its event time, stable per ``create_time``."""
-    t = read_tracking(spark, tables_dir).select("create_time", parse_event_time("ts").alias("event_time"))
+    t = read_tracking(spark, tables_dir).select("create_time", tf.parse_event_time("ts").alias("event_time"))
     t = t.where(F.col("event_time").isNotNull())
     return t.withColumn("event_id", uuid_v1("event_time", "create_time"))
 
