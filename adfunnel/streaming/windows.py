@@ -80,6 +80,12 @@ def start_hourly_windows(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         finish_windows(batch, job_reader()).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id:012d}")
 
+    # Judge late events against the watermark of the batch they arrive in.
+    # By default a query that may chain stateful operators uses the previous
+    # batch's watermark, which lets an event behind the current watermark into
+    # a window that closes in the same batch. This query has one stateful
+    # operator, so the stricter rule is safe.
+    valid_stream.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     agg = hourly_windows(valid_stream, lateness)
     writer = agg.writeStream.outputMode("append").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return finish(with_trigger(writer, trigger).start(), trigger)
