@@ -20,3 +20,16 @@ __all__ = [
     "strip_fraction",
     "to_double",
 ]
+
+
+def evaluate_once(df, expr, name: str):
+    """Add ``expr`` as column ``name``, computed once per row.
+
+    The optimizer copies a projected expression into every filter and
+    column that reads it. For a parser that has no generated code, such as
+    ``from_json`` or ``from_csv``, that means parsing the same text many
+    times. Producing the value through a generator stops the copying.
+    """
+    from pyspark.sql import functions as F
+
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))

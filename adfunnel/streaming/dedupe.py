@@ -2,13 +2,16 @@
 
 A message is dropped when an earlier message (by partition and offset) has
 the same canonical event id and a broker timestamp at most ``D`` before its
-own. Per event id the state keeps the timestamps seen within ``D`` of the
-watermark (on broker time); an id whose timestamps all fall behind is
-forgotten through an event-time timeout.
+own (and not after it). Ids are spread over ``buckets`` state groups by a
+hash, so each micro-batch makes one Python call per bucket rather than one
+per id. A bucket's state maps each id to the sorted timestamps seen within
+``D`` of the watermark (on broker time); older ones are forgotten, so the
+state holds about ``D`` worth of ids.
 """
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,7 +22,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from adfunnel.schemas import MESSAGE_FIELDS
 
-_STATE = T.StructType([T.StructField("seen", T.ArrayType(T.LongType()), True)])
+_STATE = T.StructType(
+    [
+        T.StructField("ids", T.ArrayType(T.StringType()), True),
+        T.StructField("seen", T.ArrayType(T.ArrayType(T.LongType())), True),
+    ]
+)
+DEFAULT_BUCKETS = 256
 
 
 def _output_schema(decoded: DataFrame) -> T.StructType:
@@ -28,39 +37,54 @@ def _output_schema(decoded: DataFrame) -> T.StructType:
 
 
 def _keeper(window_us: int, columns: list[str]):
+    """The per-bucket state function; self-contained, so workers need not import this package."""
+
+    def _replayed(times: list[int], t: int) -> bool:
+        # True when the sorted list holds a time in [t - window, t].
+        i = bisect.bisect_left(times, t - window_us)
+        return i < len(times) and times[i] <= t
+
     def keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        seen = list(state.get[0]) if state.exists else []
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["partition", "offset"], kind="stable")
-        keep = []
-        for t in pdf["_ts_us"].tolist():
-            keep.append(not any(0 <= t - s <= window_us for s in seen))
-            seen.append(t)
+        seen: dict[str, list[int]] = {}
+        if state.exists:
+            ids, times = state.get
+            seen = {i: list(t) for i, t in zip(ids, times)}
         wm = state.getCurrentWatermarkMs() * 1000
-        seen = sorted(s for s in seen if s >= wm - window_us)
-        if seen:
-            state.update((seen,))
-            state.setTimeoutTimestamp((seen[-1] + window_us) // 1000 + 1)
+        if state.hasTimedOut:
+            pdf = None
         else:
+            pdf = pd.concat(list(batches), ignore_index=True).sort_values(["partition", "offset"], kind="stable")
+            keep = []
+            for cid, t in zip(pdf["create_time"].tolist(), pdf["_ts_us"].tolist()):
+                times = seen.setdefault(cid, [])
+                keep.append(not _replayed(times, t))
+                bisect.insort(times, t)
+            pdf = pdf[keep][columns]
+        seen = {i: [t for t in ts if t >= wm - window_us] for i, ts in seen.items()}
+        seen = {i: ts for i, ts in seen.items() if ts}
+        if seen:
+            state.update((list(seen), list(seen.values())))
+            newest = max(ts[-1] for ts in seen.values())
+            state.setTimeoutTimestamp((newest + window_us) // 1000 + 1)
+        elif state.exists:
             state.remove()
-        out = pdf[keep][columns]
-        if len(out):
-            yield out
+        if pdf is not None and len(pdf):
+            yield pdf
 
     return keep_first
 
 
-def drop_replays(decoded: DataFrame, window: str = "1 hour", window_seconds: int = 3600) -> DataFrame:
-    """Decoded messages (with ``timestamp``) less the replays of an earlier message within the window.
-
-    Each event id is one group; replays of one event are few, so a group's
-    rows in a micro-batch are small.
-    """
+def drop_replays(
+    decoded: DataFrame, window: str = "1 hour", window_seconds: int = 3600, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Decoded messages (with ``timestamp``) less the replays of an earlier message within the window."""
     out_schema = _output_schema(decoded)
     cols = [f.name for f in out_schema.fields]
-    src = decoded.withColumn("_ts_us", F.unix_micros("timestamp")).withWatermark("timestamp", window)
-    return src.groupBy("create_time").applyInPandasWithState(
+    src = (
+        decoded.withColumn("_ts_us", F.unix_micros("timestamp"))
+        .withColumn("_bucket", F.pmod(F.xxhash64("create_time"), F.lit(buckets)))
+        .withWatermark("timestamp", window)
+    )
+    return src.groupBy("_bucket").applyInPandasWithState(
         _keeper(window_seconds * 1_000_000, cols), out_schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )

@@ -108,3 +108,20 @@ def test_uuid_v1_carries_the_time_exactly(spark):
     assert len({r.u for r in out}) == len(out)
     again = df.select(uuid_v1("t", "k")).collect()
     assert [r[0] for r in again] == [r.u for r in out]
+
+
+def test_generate_events_domains_and_mix(spark):
+    from adfunnel.operators import clean
+    from adfunnel.sources import synthetic
+
+    n = 20_000
+    g = synthetic.generate_events(spark, n, seed=7, partitions=4)
+    assert g.count() == n and g.select("create_time").distinct().count() == n
+    r = g.agg(F.min("job_id"), F.max("job_id"), F.min("bid"), F.max("bid"), F.min("publisher_id"), F.max("publisher_id")).first()
+    assert tuple(r) == (1, 240, 0, 7, 1, 38)
+    assert {x[0] for x in g.select("campaign_id").distinct().collect()} == set(synthetic.CAMPAIGN_IDS)
+    assert {x[0] for x in g.select("group_id").distinct().collect()} == set(synthetic.GROUP_IDS)
+    share = g.where("custom_track = 'click'").count() / n
+    assert 0.68 < share < 0.72
+    assert clean.valid_events(g).count() == n
+    assert sorted(map(tuple, g.limit(50).collect())) == sorted(map(tuple, synthetic.generate_events(spark, n, seed=7, partitions=4).limit(50).collect()))
