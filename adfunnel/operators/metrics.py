@@ -1,11 +1,12 @@
 """Hourly funnel metrics on the grain (date, hour, job, publisher, campaign, group).
 
-The reference computes four per-type aggregates and merges them with three
-full outer joins. Here all four come from one ``groupBy`` over the cleaned
-events: one scan, one shuffle, partial aggregation before the shuffle. Null
-grain keys never match in an equi-join, so a grain with a null publisher,
-campaign or group yields one row per event type there; a hidden grouping key
-equal to the event type for such grains (null otherwise) keeps that split.
+The measures are defined as four per-type aggregates merged by full outer
+joins on the grain. Computed that way they cost four aggregates and three
+joins; here all four come from one ``groupBy`` over the cleaned events: one
+scan, one shuffle, partial aggregation before the shuffle. Null grain keys
+never match in an equi-join, so a grain with a null publisher, campaign or
+group yields one row per event type there; a hidden grouping key equal to the
+event type for such grains (null otherwise) keeps that split.
 """
 
 from __future__ import annotations
@@ -104,7 +105,7 @@ def funnel_metrics(events: DataFrame, merge_null_keys: bool = False, absent_as_n
     """All four per-type measures on the grain in one aggregate.
 
     ``events`` are cleaned events of the four types. With
-    ``merge_null_keys=False`` (the reference's behaviour) a grain with a null
+    ``merge_null_keys=False`` (the default) a grain with a null
     publisher, campaign or group gives one row per event type. Absent
     measures are null when ``absent_as_null``, else 0.
     """
