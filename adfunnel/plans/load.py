@@ -39,6 +39,7 @@ class LoadReport:
     loaded: bool
     seconds: float
     redone: bool = False
+    window_end: _dt.datetime | None = None
 
 
 def sink_mark_of_store(spark: SparkSession, root: str) -> _dt.datetime:
@@ -91,7 +92,7 @@ def run_load(
     due = top is not None and top > lo
     if due:
         _write_window(spark, tracking, job, root, lo, top, label)
-    report = LoadReport(src, lo, due, time.monotonic() - t0, redone)
+    report = LoadReport(src, lo, due, time.monotonic() - t0, redone, top if due else None)
     log.info("poll: source mark %s, sink mark %s, loaded %s, %.1f s", src, lo, due, report.seconds)
     return report
 

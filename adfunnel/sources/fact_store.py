@@ -51,6 +51,14 @@ def read_fact_store(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*FACT_COLUMNS)
 
 
+def read_load(spark: SparkSession, root: str, mark: _dt.datetime) -> DataFrame:
+    """The rows one load wrote, found by its mark."""
+    path = f"{root}/{LOAD_COLUMN}={load_id(mark)}"
+    if not _fs_exists(spark, path):
+        return spark.createDataFrame([], FACT_SCHEMA)
+    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+
+
 def write_load(facts: DataFrame, root: str, mark: _dt.datetime, mode: str = "overwrite") -> None:
     """Write one load's rows into its own folder, partitioned by ``dates``.
 
