@@ -129,10 +129,12 @@ def consolidate_hourly_facts(facts: DataFrame) -> DataFrame:
 
     Exact repeats (retried appends) are dropped first. ``bid_set`` is
     recomputed as total spend over the clicks of rows that had spend; the
-    stored means cannot be averaged.
+    stored means cannot be averaged. Rows are hash-partitioned once by the
+    grain and company: that placement already groups equal rows, so the
+    repeat removal and the fold share one shuffle.
     """
     keys = FACT_GRAIN + ["company_id"]
-    out = facts.dropDuplicates().groupBy(*keys).agg(
+    out = facts.repartition(*keys).dropDuplicates().groupBy(*keys).agg(
         *_sums(),
         _spend("spend_hour"),
         F.sum(F.when(F.col("spend_hour").isNotNull(), F.col("clicks"))).alias("_bid_clicks"),
