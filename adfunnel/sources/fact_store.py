@@ -68,11 +68,21 @@ def write_load(facts: DataFrame, root: str, mark: _dt.datetime, mode: str = "ove
     facts.select(*FACT_COLUMNS).write.mode(mode).partitionBy("dates").parquet(f"{root}/{LOAD_COLUMN}={load_id(mark)}")
 
 
-def import_fact_rows(facts: DataFrame, root: str) -> None:
+def import_fact_rows(facts: DataFrame, root: str, max_records_per_file: int = 5_000_000) -> None:
     """Add existing fact rows (for example a table written by another system) to the store,
-    each under the load its ``updated_at`` names."""
+    each under the load its ``updated_at`` names.
+
+    Rows are spread by (load, date) so that every folder is written by one
+    task and the folders are written in parallel.
+    """
     rows = facts.select(*FACT_COLUMNS).withColumn(LOAD_COLUMN, F.date_format("updated_at", "yyyyMMddHHmmss"))
-    rows.write.mode("append").partitionBy(LOAD_COLUMN, "dates").parquet(root)
+    (
+        rows.repartition(LOAD_COLUMN, "dates")
+        .write.mode("append")
+        .option("maxRecordsPerFile", max_records_per_file)
+        .partitionBy(LOAD_COLUMN, "dates")
+        .parquet(root)
+    )
 
 
 def log_window(spark: SparkSession, root: str, lo: _dt.datetime, hi: _dt.datetime, state: str) -> None:
