@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adfunnel.session import ensure_utc
 from adfunnel.schemas import (
     CSV_LINE_SCHEMA,
     FACT_SCHEMA,
@@ -18,6 +19,10 @@ from adfunnel.schemas import (
 )
 
 
+# Every reader pins the session to UTC: raw times are naive UTC clock
+# readings, and dates and hours of the grain are taken in the session zone.
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a table stored as ``<dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -36,6 +41,7 @@ def scan_tracking(
     ``options={"keyspace": ..., "table": "tracking"}`` when the connector is
     installed. Filters applied later still reach the scan.
     """
+    ensure_utc(spark)
     reader = spark.read.format(fmt).options(**(options or {}))
     if fmt in ("parquet", "orc", "json", "csv"):
         reader = reader.schema(TRACKING_SCHEMA)
@@ -50,16 +56,20 @@ def read_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
     return spark.read.schema(JOB_SCHEMA).parquet(table_path(tables_dir, "job"))
 
 
 def read_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
     return spark.read.schema(FACT_SCHEMA).parquet(table_path(tables_dir, "hourly_facts"))
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
     return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, "tracking_messages"))
 
 
 def read_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
     return spark.read.schema(CSV_LINE_SCHEMA).parquet(table_path(tables_dir, "tracking_csv_lines"))

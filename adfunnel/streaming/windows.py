@@ -85,10 +85,22 @@ def start_hourly_windows(
     # batch's watermark, which lets an event behind the current watermark into
     # a window that closes in the same batch. This query has one stateful
     # operator, so the stricter rule is safe.
-    valid_stream.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
-    agg = hourly_windows(valid_stream, lateness)
-    writer = agg.writeStream.outputMode("append").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    return finish(with_trigger(writer, trigger).start(), trigger)
+    # A started query runs on its own copy of the session, so the caller's
+    # setting is restored right after the start.
+    conf = valid_stream.sparkSession.conf
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = conf.get(key, None)
+    conf.set(key, "false")
+    try:
+        agg = hourly_windows(valid_stream, lateness)
+        writer = agg.writeStream.outputMode("append").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+        query = with_trigger(writer, trigger).start()
+    finally:
+        if before is None:
+            conf.unset(key)
+        else:
+            conf.set(key, before)
+    return finish(query, trigger)
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
