@@ -44,8 +44,12 @@ class LoadReport:
 
 def sink_mark_of_store(spark: SparkSession, root: str) -> _dt.datetime:
     """The newest mark of the store: its greatest ``updated_at``, or the newest committed
-    window when that is later (a load that found no valid rows still moves the mark)."""
-    table_mark = marks.fetch_sink_mark(fact_store.read_fact_store(spark, root))
+    window when that is later (a load that found no valid rows still moves the mark).
+
+    The greatest ``updated_at`` is read from the load folder names, so the
+    cost does not grow with the fact table's rows.
+    """
+    table_mark = from_text(fact_store.newest_load_mark(spark, root)) or from_text(EMPTY_SINK_MARK)
     committed = from_text(fact_store.committed_mark(spark, root))
     return max(table_mark, committed) if committed else table_mark
 

@@ -51,6 +51,23 @@ def read_fact_store(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*FACT_COLUMNS)
 
 
+def newest_load_mark(spark: SparkSession, root: str) -> str | None:
+    """The newest mark among the store's load folders, as whole-second text.
+
+    Every row of a load folder carries that folder's mark as ``updated_at``,
+    so the folder names give the newest ``updated_at`` without reading any
+    data column: the scan lists files and reads footers only.
+    """
+    if not _fs_exists(spark, root):
+        return None
+    loads = spark.read.schema(STORE_SCHEMA).option("basePath", root).parquet(root).select(LOAD_COLUMN)
+    marks = loads.where(F.col(LOAD_COLUMN).rlike(r"^[0-9]{14}$"))
+    top = marks.agg(F.max(LOAD_COLUMN)).first()[0]
+    if top is None:
+        return None
+    return _dt.datetime.strptime(top, "%Y%m%d%H%M%S").strftime("%Y-%m-%d %H:%M:%S")
+
+
 def read_load(spark: SparkSession, root: str, mark: _dt.datetime) -> DataFrame:
     """The rows one load wrote, found by its mark."""
     path = f"{root}/{LOAD_COLUMN}={load_id(mark)}"
