@@ -161,15 +161,17 @@ def poll_until_current(
 def rebuild_facts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Full load into an empty fact table: every valid event up to the source mark.
 
-    Writes a new fact table partitioned by ``dates`` (replacing any table at
-    ``root``) and returns it.
+    Replaces any table at ``root`` with a fact store holding this one load
+    (partitioned by ``dates``) and its committed window, so incremental
+    loads can follow it; returns the table.
     """
     root = root or new_work_dir(spark, "facts_rebuilt")
     tracking = read_tracking(spark, tables_dir)
     lo = from_text(EMPTY_SINK_MARK)
     hi = marks.fetch_source_mark(tracking, after=lo)
-    rows = load_facts(tracking, read_job(spark, tables_dir), lo, hi) if hi is not None else None
-    if rows is not None:
-        rows.write.mode("overwrite").partitionBy("dates").parquet(root)
-        return spark.read.schema(fact_store.FACT_SCHEMA).parquet(root).select(*fact_store.FACT_COLUMNS)
+    if hi is None:
+        return fact_store.read_fact_store(spark, root)
+    rows = load_facts(tracking, read_job(spark, tables_dir), lo, hi)
+    fact_store.replace_store(rows, root, hi)
+    fact_store.log_window(spark, root, lo, hi, "committed")
     return fact_store.read_fact_store(spark, root)

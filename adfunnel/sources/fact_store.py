@@ -85,6 +85,12 @@ def write_load(facts: DataFrame, root: str, mark: _dt.datetime, mode: str = "ove
     facts.select(*FACT_COLUMNS).write.mode(mode).partitionBy("dates").parquet(f"{root}/{LOAD_COLUMN}={load_id(mark)}")
 
 
+def replace_store(facts: DataFrame, root: str, mark: _dt.datetime) -> None:
+    """Replace the whole store with one load's rows, partitioned by load and ``dates``."""
+    rows = facts.select(*FACT_COLUMNS).withColumn(LOAD_COLUMN, F.lit(load_id(mark)))
+    rows.write.mode("overwrite").partitionBy(LOAD_COLUMN, "dates").parquet(root)
+
+
 def import_fact_rows(facts: DataFrame, root: str, max_records_per_file: int = 5_000_000) -> None:
     """Add existing fact rows (for example a table written by another system) to the store,
     each under the load its ``updated_at`` names.

@@ -126,3 +126,18 @@ def test_late_event_is_lost_by_marks(spark, tmp_path):
     newest = fact_store.read_fact_store(spark, root).where("hours = 12 AND job_id = 1").collect()
     assert len(newest) == 1 and newest[0].clicks == 1
     assert fact_store.read_fact_store(spark, root).agg(F.sum("clicks")).first()[0] == 5
+
+
+def test_rebuild_then_incremental_load(spark, tmp_path, data_root):
+    from tests.conftest import table_dirs
+
+    d = table_dirs(data_root, ["sf0.01"])[0]
+    root = str(tmp_path / "rebuilt")
+    first = load.rebuild_facts(spark, d, root)
+    n = first.count()
+    again = load.rebuild_facts(spark, d, root)
+    assert again.count() == n
+    from adfunnel.sources.tables import read_job, read_tracking
+
+    r = load.run_load(spark, read_tracking(spark, d), read_job(spark, d), root)
+    assert not r.loaded and fact_store.read_fact_store(spark, root).count() == n
