@@ -11,8 +11,6 @@ event type for such grains (null otherwise) keeps that split.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -141,7 +139,3 @@ def per_job_mean_bid(events: DataFrame) -> DataFrame:
         .agg(F.avg("bid").alias("mean_bid"))
         .withColumn("bid_set", round_half_up(F.col("mean_bid"), 2))
     )
-
-
-def group_keys(keys: Sequence[str]) -> list[Column]:
-    return [F.col(k) for k in keys]

@@ -18,7 +18,7 @@ from adfunnel.functions import times as tf
 from adfunnel.functions.ids import uuid_v1
 from adfunnel.functions.numbers import to_double
 from adfunnel.operators import clean, facts, marks, metrics
-from adfunnel.schemas import DEFAULT_SOURCE_LABEL, EVENT_TYPES, FACT_SCHEMA, TRACKING_COLUMNS
+from adfunnel.schemas import DEFAULT_SOURCE_LABEL, FACT_SCHEMA, TRACKING_COLUMNS
 from adfunnel.sources.tables import read_facts, read_job, read_tracking, scan_tracking, table_path
 
 
@@ -246,8 +246,3 @@ def sink_high_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_new_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marks.detect_new_data(read_tracking(spark, tables_dir), read_facts(spark, tables_dir))
-
-
-def rebuild_window_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid events of every type over the whole raw table."""
-    return clean.valid_events(read_tracking(spark, tables_dir), None, None, EVENT_TYPES)

@@ -12,7 +12,6 @@ after.
 from __future__ import annotations
 
 import datetime as _dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,7 +139,3 @@ def committed_mark(spark: SparkSession, root: str) -> str | None:
     log = read_log(spark, root).where(F.col("state") == "committed")
     r = log.agg(F.max("hi")).first()
     return r[0] if r else None
-
-
-def describe(spark: SparkSession, root: str) -> str:
-    return json.dumps({"root": root, "exists": _fs_exists(spark, root)})
