@@ -7,6 +7,8 @@ time_mid (4) and time_hi (3, after the version digit '1').
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,16 +33,21 @@ def _hyphenate(hex32: Column) -> Column:
     )
 
 
+# Canonical form: lower-case hex digits grouped 8-4-4-4-12.
+_CANONICAL = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+
+
 def uuid_digits(raw: Column | str) -> Column:
     """The id's digits after removing every 'urn:' and 'uuid:', outer braces and all hyphens."""
-    s = F.regexp_replace(_col(raw), "urn:|uuid:", "")
+    s = F.replace(F.replace(_col(raw), F.lit("urn:"), F.lit("")), F.lit("uuid:"), F.lit(""))
     s = F.regexp_replace(s, r"^\{(.*)\}$", "$1")
-    return F.regexp_replace(s, "-", "")
+    return F.translate(s, "-", "")
 
 
 def is_valid_uuid(raw: Column | str) -> Column:
     """True when the id is 32 hex digits once prefixes, braces and hyphens are removed; false for null."""
-    return F.coalesce(uuid_digits(raw).rlike(_HEX32), F.lit(False))
+    r = _col(raw)
+    return F.coalesce(r.rlike(_CANONICAL) | uuid_digits(r).rlike(_HEX32), F.lit(False))
 
 
 def canonical_uuid(raw: Column | str) -> Column:
@@ -49,15 +56,31 @@ def canonical_uuid(raw: Column | str) -> Column:
     Upper case, braces, a ``urn:uuid:`` prefix and missing hyphens all give the
     same canonical id.
     """
-    digits = uuid_digits(raw)
-    return F.when(digits.rlike(_HEX32), _hyphenate(F.lower(digits)))
+    r = _col(raw)
+    digits = uuid_digits(r)
+    # Ids already in canonical form, the usual case, skip the rewriting.
+    return F.when(r.rlike(_CANONICAL), r).when(digits.rlike(_HEX32), _hyphenate(F.lower(digits)))
+
+
+def uuid_time_hex(canonical: Column | str) -> Column:
+    """The time field of a canonical version-1 UUID as 15 lower-case hex digits.
+
+    Fixed width, so text order is time order: comparing it with a literal
+    needs no numeric conversion and stays in generated code.
+    """
+    c = _col(canonical)
+    return F.concat(F.substring(c, 16, 3), F.substring(c, 10, 4), F.substring(c, 1, 8))
+
+
+def landed_after_hex(mark: _dt.datetime) -> str:
+    """The largest time-field text whose microsecond cut is not after ``mark`` (UTC)."""
+    micros = (mark - _dt.datetime(1970, 1, 1)) // _dt.timedelta(microseconds=1)
+    return format(micros * 10 + 9 + UUID_EPOCH_OFFSET, "015x")
 
 
 def uuid_time_field(canonical: Column | str) -> Column:
     """The 60-bit time field of a canonical version-1 UUID, as a long."""
-    c = _col(canonical)
-    hex15 = F.concat(F.substring(c, 16, 3), F.substring(c, 10, 4), F.substring(c, 1, 8))
-    return F.conv(hex15, 16, 10).cast("bigint")
+    return F.conv(uuid_time_hex(canonical), 16, 10).cast("bigint")
 
 
 def uuid_time(canonical: Column | str) -> Column:

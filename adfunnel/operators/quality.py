@@ -7,7 +7,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adfunnel.functions.ids import canonical_uuid, uuid_time
+from adfunnel.functions import evaluate_once
+from adfunnel.functions.ids import canonical_uuid, landed_after_hex, uuid_time, uuid_time_hex
 from adfunnel.functions.times import event_date, parse_event_time, ts_lit
 from adfunnel.operators.clean import valid_events
 from adfunnel.schemas import EVENT_TYPES
@@ -93,17 +94,16 @@ def late_event_audit(tracking: DataFrame, sink_mark: _dt.datetime) -> DataFrame:
     the version-1 ``create_time``. The narrow filter runs before the dedupe,
     so only late rows are shuffled.
     """
-    ev = tracking.select(
-        "create_time", "job_id", "custom_track", parse_event_time("ts").alias("event_time"),
-        uuid_time(canonical_uuid("create_time")).alias("landed_at"),
-    )
     mark = ts_lit(sink_mark)
-    late = ev.where(
-        F.col("job_id").isNotNull()
-        & F.col("custom_track").isin(EVENT_TYPES)
-        & F.col("event_time").isNotNull()
-        & (F.col("event_time") <= mark)
-        & (F.col("landed_at") > mark)
+    event_time = parse_event_time("ts")
+    # The landing test compares the id's time field as text, so the filter
+    # stays in generated code; the numeric landing time is computed only for
+    # the rows that pass.
+    typed = tracking.where(F.col("job_id").isNotNull() & F.col("custom_track").isin(EVENT_TYPES))
+    typed = evaluate_once(typed, canonical_uuid("create_time"), "_id")
+    late = typed.where((uuid_time_hex("_id") > F.lit(landed_after_hex(sink_mark))) & (event_time <= mark))
+    late = late.select(
+        "create_time", "job_id", "custom_track", event_time.alias("event_time"), uuid_time("_id").alias("landed_at"),
     )
     lateness = F.floor((F.unix_micros("landed_at") - F.unix_micros("event_time")) / F.lit(1_000_000)).cast("bigint")
     return late.dropDuplicates(["create_time"]).withColumn("lateness_seconds", lateness)
