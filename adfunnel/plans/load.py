@@ -117,17 +117,16 @@ def rerun_window(
     repeated run leaves the same table.
     """
     facts = fact_store.read_fact_store(spark, root)
-    if hi is None or lo is None:
-        top = facts.where(F.col("updated_at").isNotNull()).select(F.date_format("updated_at", "yyyy-MM-dd HH:mm:ss").alias("m"))
-        two = [r["m"] for r in top.distinct().orderBy(F.col("m").desc()).limit(2).collect()]
-        if hi is None:
-            if not two:
-                return facts
-            hi = from_text(two[0])
+    if hi is None:
+        two = fact_store.newest_load_marks(spark, root, 2)
+        if not two:
+            return facts
+        hi = from_text(two[0])
+        if lo is None:
             lo = from_text(two[1]) if len(two) > 1 else from_text(EMPTY_SINK_MARK)
-        elif lo is None:
-            older = facts.where(F.col("updated_at") < F.lit(hi.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp"))
-            lo = marks.fetch_sink_mark(older)
+    elif lo is None:
+        older = facts.where(F.col("updated_at") < F.lit(hi.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp"))
+        lo = marks.fetch_sink_mark(older)
     _write_window(spark, tracking, job, root, lo, hi, label)
     return fact_store.read_fact_store(spark, root)
 

@@ -50,21 +50,25 @@ def read_fact_store(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*FACT_COLUMNS)
 
 
-def newest_load_mark(spark: SparkSession, root: str) -> str | None:
-    """The newest mark among the store's load folders, as whole-second text.
+def newest_load_marks(spark: SparkSession, root: str, n: int = 1) -> list[str]:
+    """The ``n`` newest marks among the store's load folders, newest first, as whole-second text.
 
     Every row of a load folder carries that folder's mark as ``updated_at``,
-    so the folder names give the newest ``updated_at`` without reading any
-    data column: the scan lists files and reads footers only.
+    so the folder names give the newest ``updated_at`` values without reading
+    any data column: the scan lists files and reads footers only.
     """
     if not _fs_exists(spark, root):
-        return None
+        return []
     loads = spark.read.schema(STORE_SCHEMA).option("basePath", root).parquet(root).select(LOAD_COLUMN)
-    marks = loads.where(F.col(LOAD_COLUMN).rlike(r"^[0-9]{14}$"))
-    top = marks.agg(F.max(LOAD_COLUMN)).first()[0]
-    if top is None:
-        return None
-    return _dt.datetime.strptime(top, "%Y%m%d%H%M%S").strftime("%Y-%m-%d %H:%M:%S")
+    marks = loads.where(F.col(LOAD_COLUMN).rlike(r"^[0-9]{14}$")).distinct()
+    top = [r[0] for r in marks.orderBy(F.col(LOAD_COLUMN).desc()).limit(n).collect()]
+    return [_dt.datetime.strptime(m, "%Y%m%d%H%M%S").strftime("%Y-%m-%d %H:%M:%S") for m in top]
+
+
+def newest_load_mark(spark: SparkSession, root: str) -> str | None:
+    """The newest mark among the store's load folders, or None for an empty store."""
+    top = newest_load_marks(spark, root, 1)
+    return top[0] if top else None
 
 
 def read_load(spark: SparkSession, root: str, mark: _dt.datetime) -> DataFrame:

@@ -141,3 +141,15 @@ def test_rebuild_then_incremental_load(spark, tmp_path, data_root):
 
     r = load.run_load(spark, read_tracking(spark, d), read_job(spark, d), root)
     assert not r.loaded and fact_store.read_fact_store(spark, root).count() == n
+
+
+def test_partitioning_never_changes_a_load(spark, data_root):
+    from tests.conftest import table_dirs
+    from adfunnel.sources.tables import read_job, read_tracking
+
+    d = table_dirs(data_root, ["odd"])[0]
+    t, job = read_tracking(spark, d), read_job(spark, d)
+    lo, hi = dt.datetime(2024, 3, 4, 7, 59, 59), marks.fetch_source_mark(t)
+    one = spark_rows(load_facts(t.coalesce(1), job, lo, hi))
+    many = spark_rows(load_facts(t.repartition(13), job.repartition(3), lo, hi))
+    assert sorted(one, key=repr) == sorted(many, key=repr)
