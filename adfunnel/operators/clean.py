@@ -88,6 +88,12 @@ def clean_tracking(
     are applied before parsing, so they are pushed to the scan. ``keep``
     names further raw columns to carry along.
     """
+    if "event_date" in tracking.columns:
+        # A raw table stored by event date: prune the date folders outside the window.
+        if lo is not None:
+            tracking = tracking.where(F.col("event_date") >= F.lit(lo.date()))
+        if hi is not None:
+            tracking = tracking.where(F.col("event_date") <= F.lit(hi.date()))
     raw = tracking.select(*ANALYTICS_COLUMNS, *keep).where(
         F.col("job_id").isNotNull() & F.col("ts").isNotNull() & text_after("ts", lo) & text_not_after("ts", hi)
     )

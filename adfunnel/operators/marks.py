@@ -48,10 +48,15 @@ def fetch_source_mark(tracking: DataFrame, after: _dt.datetime | None = None) ->
     """The source mark as a naive UTC datetime.
 
     With ``after``, only rows whose raw text sorts after that mark are read
-    (a filter pushed to the scan): if any event is newer than ``after`` the
-    result equals the full maximum, and None then means no event is newer.
+    (a filter pushed to the scan, and a folder filter when the table is
+    stored by event date): if any event is newer than ``after`` the result
+    equals the full maximum, and None then means no event is newer.
     """
-    rows = tracking.where(text_after("ts", after)) if after is not None else tracking
+    rows = tracking
+    if after is not None:
+        rows = rows.where(text_after("ts", after))
+        if "event_date" in rows.columns:
+            rows = rows.where(F.col("event_date") >= F.lit(after.date()))
     text = rows.agg(format_time(F.max(parse_event_time("ts")))).first()[0]
     return from_text(text)
 

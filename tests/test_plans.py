@@ -53,3 +53,22 @@ def test_message_parse_runs_once_per_row(spark, tables):
     assert "Generate" in physical
     details = text.split("== Physical Plan ==")[-1]
     assert details.count("from_json(") == 1
+
+
+def test_load_over_date_partitioned_raw_prunes_folders(spark, tables, tmp_path):
+    from adfunnel.operators import clean
+    from adfunnel.plans import quality as qjobs
+    from adfunnel.plans.funnel import load_facts
+    from adfunnel.sources.tables import read_job, read_tracking
+    from tests.compare import spark_rows
+
+    path = str(tmp_path / "by_date")
+    qjobs.write_raw_by_date(read_tracking(spark, tables), path)
+    by_date = qjobs.read_raw_by_date(spark, path)
+    lo, hi = dt.datetime(2024, 3, 10, 12, 0, 0), dt.datetime(2024, 3, 12, 6, 0, 0)
+    text = plan_text(clean.valid_events(by_date, lo, hi))
+    assert "PartitionFilters: [isnotnull(event_date" in text and "2024-03-10" in text
+    job = read_job(spark, tables)
+    a = spark_rows(load_facts(by_date, job, lo, hi))
+    b = spark_rows(load_facts(read_tracking(spark, tables), job, lo, hi))
+    assert sorted(a, key=repr) == sorted(b, key=repr) and a
