@@ -106,6 +106,11 @@ def start_hourly_windows(
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Windows still held in the aggregation's state, read with Spark's state data source."""
     st = spark.read.format("statestore").load(checkpoint)
+    held = st.schema["value"].dataType
+    kinds = [type(f.dataType) for f in held.fields]
+    if kinds != [type(f.dataType) for f in _STATE_VALUE.fields]:
+        # The running counts and sums are read by position; refuse any other layout.
+        raise RuntimeError(f"unexpected window state layout: {held.simpleString()}")
     v = F.col("value").cast(_STATE_VALUE)
     return st.select(
         F.struct(F.col("key.window.start").alias("start"), F.col("key.window.end").alias("end")).alias("window"),
