@@ -40,6 +40,7 @@ class LoadReport:
     seconds: float
     redone: bool = False
     window_end: _dt.datetime | None = None
+    error: str | None = None
 
 
 def sink_mark_of_store(spark: SparkSession, root: str) -> _dt.datetime:
@@ -144,12 +145,22 @@ def poll_until_current(
     """The polling loop: load whenever the raw table is ahead, wait, poll again.
 
     It stops at the first poll that finds nothing to load (the fixed point
-    of tables that stopped changing) unless ``forever``. Each poll's
-    duration and marks are logged and returned.
+    of tables that stopped changing) unless ``forever``; a forever-running
+    loop also outlives a failed poll. Each poll's duration and marks are
+    logged and returned.
     """
     reports: list[LoadReport] = []
     while max_polls is None or len(reports) < max_polls:
-        r = run_load(spark, tracking, job, root)
+        t0 = time.monotonic()
+        try:
+            r = run_load(spark, tracking, job, root)
+        except Exception as exc:
+            # A poll that fails (a source briefly unreachable) ends a bounded
+            # run; a forever-running poller logs it and tries again next time.
+            if not forever:
+                raise
+            log.exception("poll failed")
+            r = LoadReport(None, from_text(EMPTY_SINK_MARK), False, time.monotonic() - t0, error=f"{type(exc).__name__}: {exc}")
         reports.append(r)
         if not r.loaded and not forever:
             break

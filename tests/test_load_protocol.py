@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from adfunnel.operators import marks
@@ -153,3 +155,14 @@ def test_partitioning_never_changes_a_load(spark, data_root):
     one = spark_rows(load_facts(t.coalesce(1), job, lo, hi))
     many = spark_rows(load_facts(t.repartition(13), job.repartition(3), lo, hi))
     assert sorted(one, key=repr) == sorted(many, key=repr)
+
+
+def test_forever_poller_outlives_a_failed_poll(spark, tmp_path):
+    root = str(tmp_path / "facts")
+    # A made-up source that fails whenever it is read, like an unreachable store.
+    broken = _events(spark, DAY).withColumn("ts", F.raise_error(F.lit("source unreachable")).cast("string"))
+    waits = []
+    reports = load.poll_until_current(spark, broken, _job(spark), root, forever=True, max_polls=2, sleep=waits.append)
+    assert len(reports) == 2 and all("unreachable" in r.error for r in reports) and waits == [30.0, 30.0]
+    with pytest.raises(Exception):
+        load.poll_until_current(spark, broken, _job(spark), root, sleep=waits.append)
