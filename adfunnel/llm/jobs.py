@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import bpe_codec, decontamination, line_dedup, pii, token_counts, url_filter
+from adfunnel.llm import bpe_codec, decontamination, jaccard_join, line_dedup, pii, token_counts, url_filter
 from adfunnel.sources.tables import table_path
 
 TOKEN_LIMIT = 4096
@@ -81,3 +81,8 @@ def round_trip_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair of a document and a test item that the document contains."""
     return decontamination.contained_items(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the size of its shingle set, its group of near copies and its number of links."""
+    return jaccard_join.similar_documents(read(spark, tables_dir, "documents"))
