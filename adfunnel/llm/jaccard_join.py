@@ -18,6 +18,7 @@ text, links with nothing. A null ``doc_id`` counts as the smallest id.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +33,8 @@ from adfunnel.llm.shingles import shingle_set
 
 WIDTH, PERCENT = 4, 85
 BLOCK_SHINGLES, BLOCK_DOCS = 4_000_000, 2_000  # of a family's block, about 100 MB of work space
-FRAGMENT = 4_096  # shingles whose overlaps are counted at once
+FRAGMENT = 65_536  # shingles whose overlaps are counted at once
+FEW = 16  # sets
 NO_ID = int(np.iinfo(np.int64).min)
 
 
@@ -122,28 +124,45 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
     owner, values = owner[order], values[order]
-    column = np.cumsum(np.r_[0, values[1:] != values[:-1]])
-    held = np.bincount(column) > 1  # a shingle of one set adds to no pair
-    owner, column = owner[held[column]], (np.cumsum(held) - 1)[column[held[column]]]
+    first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
+    holders = np.diff(np.r_[first, len(values)])
     total = np.zeros((len(sets), len(sets)), np.float32)
-    edges = np.searchsorted(column, np.arange(0, held.sum() + FRAGMENT, FRAGMENT))
-    for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
-        part = np.zeros((len(sets), FRAGMENT), np.float32)
-        part[owner[a:b], column[a:b] - i * FRAGMENT] = 1
-        total += part @ part.T
-    return total
+    for i in range(0, len(first), FRAGMENT):
+        count_overlaps(owner, first[i : i + FRAGMENT], holders[i : i + FRAGMENT], total)
+    return total + total.T
 
 
-def linked(texts: list[str], ids: np.ndarray, copies: np.ndarray, sides: np.ndarray, width: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def count_overlaps(owner: np.ndarray, first: np.ndarray, holders: np.ndarray, total: np.ndarray) -> None:
+    """Add half of each pair's overlap in one fragment to ``total``.
+
+    A shingle held by few sets adds its pairs one by one, the others are
+    counted by a product of matrices.
+    """
+    for k in range(2, FEW + 1):
+        sets = owner[first[holders == k][:, None] + np.arange(k)]
+        for gap in range(1, k) if len(sets) else ():
+            np.add.at(total, (sets[:, :-gap].ravel(), sets[:, gap:].ravel()), 1)
+    common = holders > FEW
+    if common.any():
+        n = holders[common]
+        entries = np.repeat(first[common] - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
+        part = np.zeros((len(total), len(n)), np.float32)
+        part[owner[entries], np.repeat(np.arange(len(n)), n)] = 1
+        total += (part @ part.T) / 2
+
+
+def linked(texts: list[str], ids: np.ndarray, copies: np.ndarray, sides: np.ndarray, guests: np.ndarray, width: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """For each set of one group: the smallest id it reaches there, and its number of links.
 
-    ``sides`` tells two blocks apart; if both are given, only links between them count.
+    ``sides`` tells two blocks apart; if both are given, only links between them
+    count. ``guests`` are compared with each other in another group.
     """
     sets = [shingle_set(t, width) for t in texts]
     sizes = np.array([len(s) for s in sets])
     both = overlaps(sets)
     link = 100 * both >= percent * (sizes[:, None] + sizes - both)
     np.fill_diagonal(link, False)
+    link &= ~(guests[:, None] & guests)
     if sides.any() and not sides.all():
         link &= sides[:, None] != sides
     low = ids.copy()
@@ -155,11 +174,11 @@ def linked(texts: list[str], ids: np.ndarray, copies: np.ndarray, sides: np.ndar
 
 
 def compare_families(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Links within each run of equal ``family``, ``i`` and ``j``."""
+    """Links within each run of equal ``family``, ``size_class``, ``i`` and ``j``."""
 
     def answer(rows: pa.Table) -> pa.RecordBatch:
         ids = rows["doc_id"].to_numpy()
-        low, links = linked(texts_of(rows["text"]), ids, rows["copies"].to_numpy(), rows["side"].to_numpy(), width, percent)
+        low, links = linked(texts_of(rows["text"]), ids, rows["copies"].to_numpy(), np.array(rows["side"]), np.array(rows["guest"]), width, percent)
         return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(low), pa.array(links.astype(np.int64))], ["a", "b", "links"])
 
     held: list[pa.RecordBatch] = []
@@ -167,7 +186,7 @@ def compare_families(batches: Iterator[pa.RecordBatch], width: int, percent: int
     for batch in batches:
         if not batch.num_rows:
             continue
-        key = np.column_stack([batch.column(i).to_numpy() for i in range(3)])
+        key = np.column_stack([batch.column(i).to_numpy() for i in range(4)])
         cuts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1).tolist(), len(key)]
         for a, b in zip(cuts, cuts[1:], strict=False):
             if held and key[a].tolist() != group:
@@ -192,16 +211,22 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     families = components(shared_fragments(texts, width, percent))
     families = families.union(families.select("b", "b").distinct()).toDF("d1", "family")
 
-    # Families of one set need no comparison; large ones are dealt to blocks.
-    members = saved(spark, classes.join(families, "d1"), "family-members")
+    # Linked sets are of the same or of neighbouring size classes, so each class
+    # is compared with itself and, as guests, the sets of the class below.
+    size_class = F.floor(F.log("n") / (1.001 * math.log(100 / percent)))
+    members = classes.join(families, "d1").withColumn("own", size_class)
+    members = members.withColumn("size_class", F.explode(F.array("own", F.col("own") + 1)))
+    members = saved(spark, members.select("family", "size_class", F.col("first").alias("doc_id"), "copies", "n", (F.col("own") < F.col("size_class")).alias("guest")), "family-members")
+
+    # Large groups are dealt to blocks, and each pair of blocks is a task's work.
+    group = ["family", "size_class"]
     blocks = F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCS)).cast("int")
-    members = members.join(members.groupBy("family").agg(blocks.alias("blocks")), "family").withColumn("block", F.pmod(F.xxhash64("first"), "blocks").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    with_text = texts.join(members.select(F.col("first").alias("doc_id"), "family", "copies", "block", "blocks"), "doc_id").select("*", other.alias("other"))
-    dealt = with_text.select(
-        "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "copies", (F.col("block") > F.col("other")).cast("int").alias("side"), "text"
-    )
-    key = ["family", "i", "j"]
+    sizes = members.groupBy(*group).agg(blocks.alias("blocks"), F.count("*").alias("m"), F.bool_and("guest").alias("idle")).where("m > 1 and not idle").drop("m", "idle")
+    members = members.join(sizes, group).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).drop("n")
+    with_text = texts.join(members, "doc_id").select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    pair = [F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")]
+    dealt = with_text.select(*group, *pair, "doc_id", "copies", (F.col("block") > F.col("other")).alias("side"), "guest", "text")
+    key = [*group, "i", "j"]
     compared = dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(lambda b: compare_families(b, width, percent), "a long, b long, links long")
     links = saved(spark, compared, "links")
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import bpe_codec, decontamination, jaccard_join, line_dedup, pii, token_counts, url_filter
+from adfunnel.llm import bpe_codec, decontamination, jaccard_join, language_id, line_dedup, pii, token_counts, url_filter
 from adfunnel.sources.tables import table_path
 
 TOKEN_LIMIT = 4096
@@ -86,3 +86,28 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the size of its shingle set, its group of near copies and its number of links."""
     return jaccard_join.similar_documents(read(spark, tables_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language and confidence of every document; its source takes the place of a host."""
+    found = language_id.identify(document_evidence(read(spark, tables_dir, "documents")))
+    return found.select(F.col("id").alias("doc_id"), "language", "confidence", F.col("language").isNotNull().alias("accepted"))
+
+
+def document_evidence(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.lit(None).cast("string").alias("address"), F.col("source").alias("host"))
+
+
+def identify_page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every web page from its visible text, declared language, address and host."""
+    pages = read(spark, tables_dir, "pages")
+    hidden = r"(?is)<(script|style)\b.*?</\1>|<[^>]*>"
+    host = url_filter.url_host(F.col("url"))
+    evidence = pages.select(
+        F.col("page_id").alias("id"),
+        F.regexp_replace("html", hidden, " ").alias("text"),
+        F.nullif(F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\blang=[\"']?([a-z]+)", 1)), F.lit("")).alias("declared"),
+        F.nullif(F.coalesce(F.nullif(F.regexp_extract(url_filter.url_path(F.col("url")), "^/([a-z]{2})(/|$)", 1), F.lit("")), F.regexp_extract(host, r"\.([a-z]{2})$", 1)), F.lit("")).alias("address"),
+        host.alias("host"),
+    )
+    return language_id.identify(evidence).withColumnRenamed("id", "page_id")
