@@ -11,10 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import bpe_codec, decontamination, jaccard_join, language_id, line_dedup, pii, token_counts, url_filter
+from adfunnel.llm import bpe_codec, decontamination, fingerprints, jaccard_join, language_id, line_dedup, pii, quality, token_counts, url_filter
 from adfunnel.sources.tables import table_path
 
 TOKEN_LIMIT = 4096
+GOOD_SCORE = 0.3
 URL_RULES = [
     url_filter.Rule("block", "net", "/"),
     url_filter.Rule("allow", "example.net", "/en/"),
@@ -111,3 +112,34 @@ def identify_page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         host.alias("host"),
     )
     return language_id.identify(evidence).withColumnRenamed("id", "page_id")
+
+
+def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document. A fifth of them, by hash of the id, is held out of the training."""
+    docs = read(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality.train(docs, read(spark, tables_dir, "labels").where(~held_out))
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def compare_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, whose last quarter comes from the next document.
+
+    Also tells how alike the document is to its edited version and to the next document.
+    """
+    texts = fingerprints.with_next_text(read(spark, tables_dir, "documents"))
+    n = F.char_length("text")
+    changed = F.floor(n / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - changed), F.substring("next", F.lit(1), changed))
+    versions = texts.select("doc_id", n.cast("long").alias("n_chars"), "text", edited.alias("edited"), "next")
+    keys = versions.select("doc_id", "n_chars", sha256(F.col("edited")).alias("edited_sha256"), *[fingerprints.digests(F.col(c)).alias(c) for c in ("text", "edited", "next")])
+    return keys.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        fingerprints.fingerprint(F.col("text")).alias("fingerprint"),
+        fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("text"), F.col("edited")).alias("near_edited"),
+        fingerprints.likeness(F.col("text"), F.col("next")).alias("near_next"),
+    )
