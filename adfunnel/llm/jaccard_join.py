@@ -8,7 +8,8 @@ pairs:
 2. The order of all shingles (by hash) is cut into as many fragments as two
    linked sets of a given size can differ in, and a few more. So at least one
    fragment of linked sets is equal, and its digest brings them into one family.
-   Common shingles do no harm, since only whole fragments count.
+   Common shingles do no harm, since only whole fragments count, and sets that
+   share too few fragments to have a link are left out.
 3. Within a family the overlap is counted fragment by fragment and summed for
    each pair. Large families are compared block by block in separate tasks.
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,59 +65,86 @@ def most_differences(n: int, percent: int) -> int:
     return 2 * n * (100 - percent) // (100 + percent)
 
 
-def fragment_keys(found: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two linked sets share at least one. ``found`` is sorted."""
-    n, keys, sparse = len(found), [], False
+def fragment_keys(found: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which two linked sets share at least one, and how many each must share.
+
+    ``found`` is sorted. The number stands beside every key it is about.
+    """
+    n, keys, needs = len(found), [], []
+    largest = 100 * n // percent
     level = lambda size: int(np.ceil(np.log2(1.1 * most_differences(size, percent) + 2)))
     # A linked set may be larger and then use finer fragments: give both.
-    for bits in range(level(n), level(100 * n // percent) + 1):
+    for bits in range(level(n), level(largest) + 1):
         fragment = found >> np.uint64(64 - bits)
         first = np.flatnonzero(np.r_[True, fragment[1:] != fragment[:-1]])
         digest = np.add.reduceat(mix(found), first)
         keys.append(mix(digest + (fragment[first] + np.uint64(bits << 40)) * np.uint64(0x9E3779B97F4A7C15)))
-        sparse |= len(first) <= most_differences(100 * n // percent, percent)
-    if sparse:
-        # The differences could touch every fragment that is not empty. Of
-        # their smallest hashes, so many of each, linked sets share one.
-        keys.append(mix(found[: n + -percent * n // 100 + 1]))
-    return np.concatenate(keys)
+        # Each difference spoils one fragment at most.
+        need = len(first) - min(most_differences(largest, percent), int((2**bits - 2) / 1.1))
+        needs.append(np.full(len(first), max(1, need)))
+        if need < 1:
+            # They could spoil all that are not empty. Of their smallest
+            # hashes, so many of each, linked sets share one.
+            keys.append(mix(found[: n + -percent * n // 100 + 1]))
+            needs.append(np.ones(len(keys[-1]), np.int64))
+    return np.concatenate(keys), np.concatenate(needs)
 
 
 def shared_fragments(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Edges between the digests ``a`` and ``b`` of sets that have a fragment in common."""
+    """``key``, ``node`` and ``need`` of every fragment that several sets have; a node is a set's digest."""
 
     def start():
         given: set[int] = set()
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            keys, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            keys, nodes, needs = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for text in texts_of(batch.column(1)):
                 found = shingle_set(text, width)
                 node = int(np.frombuffer(xxhash.xxh3_128_digest(found.tobytes()), "<i8")[0])
                 if len(found) and node not in given:  # copies within a task share their keys
                     given.add(node)
-                    keys.append(fragment_keys(found, percent))
+                    for values, all_values in zip(fragment_keys(found, percent), (keys, needs), strict=True):
+                        all_values.append(values)
                     nodes.append(np.full(len(keys[-1]), node))
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["key", "node"])
+            columns = [np.concatenate(keys).view(np.int64), np.concatenate(nodes), np.concatenate(needs).astype(np.int32)]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "node", "need"])
 
         return step
 
-    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From rows sorted by key and node: each node with the first of its key."""
-        last_key, center = None, 0
-        for batch in batches:
-            if not batch.num_rows:
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From rows sorted by key and node: those whose key has several nodes. The last row waits for the next batch."""
+        rest, before = None, None
+        for batch in chain(batches, [None]):
+            if batch is not None and not batch.num_rows:
                 continue
-            key, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            new = np.r_[key[0] != last_key, key[1:] != key[:-1]]
-            at = np.maximum.accumulate(np.where(new, np.arange(len(key)), -1))
-            centers = np.where(at < 0, center, node[at])
-            last_key, center = key[-1], centers[-1]
-            pairs = np.unique(np.column_stack([node, centers])[node != centers], axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    keyed = map_batches(docs, start, "key long, node long")
-    return keyed.repartition("key").sortWithinPartitions("key", "node").mapInArrow(stars, "a long, b long")
+            parts = [b for b in (rest, batch) if b is not None]
+            if not parts:
+                return
+            rows = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+            key, node = rows.column(0).to_numpy(), rows.column(1).to_numpy()
+            same = np.r_[key[0] == before, key[1:] == key[:-1]]
+            copy = np.r_[False, (key[1:] == key[:-1]) & (node[1:] == node[:-1])]
+            keep = (same | np.r_[same[1:], False]) & ~copy
+            done = len(key) - (batch is not None)
+            yield rows.slice(0, done).filter(pa.array(keep[:done]))
+            before, rest = key[done - 1] if done else before, rows.slice(done) if batch is not None else None
+
+    keyed = map_batches(docs, start, "key long, node long, need int")
+    return keyed.repartition("key").sortWithinPartitions("key", "node").mapInArrow(repeated, "key long, node long, need int")
+
+
+def family_edges(shared: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` that join sets with a fragment in common, as far as they can be linked.
+
+    A set that shares fewer fragments than a link takes, with whatever others, has
+    no link. Without such sets more fragments stand alone, so this is done twice.
+    """
+    for _ in range(2):
+        able = shared.groupBy("node", "need").count().where("count >= need").select("node").distinct()
+        left = shared.select("key", "node", "need").join(able, "node", "left_semi")
+        several = left.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+        shared = saved(shared.sparkSession, left.join(several.select("key", "low"), "key"), "shared-fragments")
+    return shared.select(F.col("node").alias("a"), F.col("low").alias("b"))
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -208,7 +237,7 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
     sets = saved(spark, set_sizes(texts, width), "shingle-sets")
     classes = sets.where("n > 0").groupBy("d1", "d2", "n").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    families = components(shared_fragments(texts, width, percent))
+    families = components(family_edges(saved(spark, shared_fragments(texts, width, percent), "shared-fragments")))
     families = families.union(families.select("b", "b").distinct()).toDF("d1", "family")
 
     # Linked sets are of the same or of neighbouring size classes, so each class
