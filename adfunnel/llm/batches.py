@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adfunnel.session import new_work_dir
 
-LONG, TEXT = pa.int64(), pa.string()
+LONG = pa.int64()
+ROWS = 1_000  # keeps what a worker makes of long texts small
 
 
 def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str) -> DataFrame:
-    """Apply a function to each Arrow batch of ``df``.
+    """Apply a function to the rows of ``df``, at most ``ROWS`` at a time.
 
     ``start`` is called once per task and returns that function, so models and
     caches are built once and live as long as the task.
@@ -24,7 +25,8 @@ def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], pa
         for batch in batches:
             if batch.num_rows:
                 step = step or start()
-                yield step(batch)
+                for i in range(0, batch.num_rows, ROWS):
+                    yield step(batch.slice(i, ROWS))
 
     return df.mapInArrow(run, schema)
 

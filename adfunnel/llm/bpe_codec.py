@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from adfunnel.llm.batches import map_batches, texts_of
 
 WINDOW, MEAN_CHUNK = 8, 512
-# Entries kept per Python worker: about 170 MB of words and 50 MB of chunks.
-MAX_WORDS, MAX_CHUNKS = 800_000, 30_000
+# Entries kept per Python worker: about 110 MB of words and 20 MB of chunks.
+MAX_WORDS, MAX_CHUNKS = 500_000, 10_000
 
 
 def load_tokenizer(path: str):
@@ -128,10 +128,12 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def start():
         tokenizer = load_tokenizer(tokenizer_file)
-        token = {i: t for t, i in tokenizer.get_vocab(with_added_tokens=True).items()}
+        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+        token = np.empty(max(vocabulary.values()) + 1, object)
+        token[list(vocabulary.values())] = list(vocabulary)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            texts = [" ".join(map(token.__getitem__, ids or ())) for ids in batch.column(1).to_pylist()]
+            texts = [" ".join(token[ids.values.to_numpy()]) if ids.is_valid else "" for ids in batch.column(1)]
             return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
         return step

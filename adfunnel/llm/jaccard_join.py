@@ -37,6 +37,7 @@ WIDTH, PERCENT = 4, 85
 BLOCK_SHINGLES, BLOCK_DOCS = 4_000_000, 2_000  # of a family's block, about 100 MB of work space
 FRAGMENT = 65_536  # shingles whose overlaps are counted at once
 FEW = 16  # sets
+BROADCAST_ROWS = 300_000  # about 15 MB
 NO_ID = int(np.iinfo(np.int64).min)
 
 
@@ -252,6 +253,9 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     blocks = F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCS)).cast("int")
     sizes = members.groupBy(*group).agg(blocks.alias("blocks"), F.count("*").alias("m"), F.bool_and("guest").alias("idle")).where("m > 1 and not idle").drop("m", "idle")
     members = members.join(sizes, group).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).drop("n")
+    members = saved(spark, members, "family-members")
+    # Few members go to every executor, so the texts of all others need not move.
+    members = F.broadcast(members) if members.count() <= BROADCAST_ROWS else members
     with_text = texts.join(members, "doc_id").select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     pair = [F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")]
     dealt = with_text.select(*group, *pair, "doc_id", "copies", (F.col("block") > F.col("other")).alias("side"), "guest", "text")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from adfunnel.llm.batches import LONG, map_batches, texts_of
 
 SPACE = "▁"  # stands for a blank inside pieces
-MAX_WORDS = 1_000_000  # counts kept per Python worker, about 120 MB
+MAX_WORDS = 700_000  # counts kept per Python worker, about 90 MB
 
 
 class WordCounts(dict):
