@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # 100-nanosecond intervals between 1582-10-15 and 1970-01-01.
 UUID_EPOCH_OFFSET = 122192928000000000
 
-_HEX32 = r"^[0-9a-fA-F]{32}$"
+_HEX32 = r"^[0-9a-fA-F]{32}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,7 +34,7 @@ def _hyphenate(hex32: Column) -> Column:
 
 
 # Canonical form: lower-case hex digits grouped 8-4-4-4-12.
-_CANONICAL = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+_CANONICAL = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def uuid_digits(raw: Column | str) -> Column:
@@ -85,8 +85,9 @@ def uuid_time_field(canonical: Column | str) -> Column:
 
 def uuid_time(canonical: Column | str) -> Column:
     """Timestamp in a canonical version-1 UUID, cut to microseconds."""
-    field = uuid_time_field(canonical)
-    return F.timestamp_micros(F.floor((field - F.lit(UUID_EPOCH_OFFSET)) / F.lit(10)).cast("bigint"))
+    ticks = uuid_time_field(canonical) - F.lit(UUID_EPOCH_OFFSET)
+    # Division gives a double, which is exact only for multiples of ten.
+    return F.timestamp_micros(F.round((ticks - F.pmod(ticks, F.lit(10))) / F.lit(10)).cast("bigint"))
 
 
 def uuid_v1(t: Column | str, key: Column | str) -> Column:

@@ -19,35 +19,19 @@ FACT_RENAMES = {
     "unqualified": "disqualified_application",
 }
 
-# Largest job dimension, in rows, that is broadcast to the metric tasks.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def load_job_dimension(job: DataFrame) -> DataFrame:
     """``id`` as ``job_id`` and ``company_id``; repeated ids stay repeated, no filter."""
     return job.select(F.col("id").alias("job_id"), F.col("company_id"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the join
-    stays a shuffle join, which adaptive execution can still split when one
-    job is hot. ``max_rows=None`` leaves the choice to the optimizer.
-    """
-    if max_rows is None:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def enrich_company(metrics: DataFrame, jobs: DataFrame, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def enrich_company(metrics: DataFrame, jobs: DataFrame) -> DataFrame:
     """Left join that adds ``company_id`` by job.
 
     A metric whose job is unknown keeps one row with null company; a job id
-    present k times gives k rows.
+    present k times gives k rows. Spark broadcasts the jobs if they are small.
     """
-    joined = metrics.join(broadcast_if_small(jobs, broadcast_rows), on="job_id", how="left")
+    joined = metrics.join(jobs, on="job_id", how="left")
     return joined.select(*metrics.columns, "company_id")
 
 

@@ -58,7 +58,10 @@ def tracking_column_profile(tracking: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
         F.count("value").alias("distinct_values"),
     )
-    return prof.select("column_name", "non_null", "nulls", F.col("distinct_values").cast("bigint"))
+    # Start from the names, so that an empty table has its columns too.
+    every = tracking.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in names])).alias("column_name"))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    return every.join(prof, "column_name", "left").select("column_name", count("non_null"), count("nulls"), count("distinct_values"))
 
 
 def duplicate_job_ids(job: DataFrame) -> DataFrame:

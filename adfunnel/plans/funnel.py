@@ -46,17 +46,16 @@ def load_facts(
     hi: _dt.datetime,
     merge_null_keys: bool = False,
     label: str = DEFAULT_SOURCE_LABEL,
-    broadcast_rows: int | None = facts.DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Fact rows of one load over ``(lo, hi]``, stamped ``updated_at = hi``.
 
     Plan: pushed scan, narrow cleaning, one partial and final aggregate, a
-    join to the job dimension (broadcast after a row-count check), and the
+    join to the job dimension, and the
     projection. Every job row with a matching id gives its own row.
     """
     events = clean.valid_events(tracking, lo, hi)
     m = metrics.funnel_metrics(events, merge_null_keys=merge_null_keys, absent_as_null=False)
-    enriched = facts.enrich_company(m, facts.load_job_dimension(job), broadcast_rows)
+    enriched = facts.enrich_company(m, facts.load_job_dimension(job))
     return facts.finalize_facts(enriched, hi, label)
 
 

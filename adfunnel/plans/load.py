@@ -65,14 +65,12 @@ def _write_window(
 
 
 def recover(spark: SparkSession, tracking: DataFrame, job: DataFrame, root: str, label: str = DEFAULT_SOURCE_LABEL) -> bool:
-    """Redo the newest window that was started but not committed; True when one was redone."""
-    pending = fact_store.pending_window(spark, root)
-    if pending is None:
-        return False
-    lo, hi = from_text(pending[0]), from_text(pending[1])
-    log.warning("redoing uncommitted load window (%s, %s]", lo, hi)
-    _write_window(spark, tracking, job, root, lo, hi, label)
-    return True
+    """Redo every window that was started but not committed since; True when one was redone."""
+    pending = fact_store.pending_windows(spark, root)
+    for lo, hi in pending:
+        log.warning("redoing uncommitted load window (%s, %s]", lo, hi)
+        _write_window(spark, tracking, job, root, from_text(lo), from_text(hi), label)
+    return bool(pending)
 
 
 def run_load(

@@ -125,17 +125,14 @@ def read_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).json(path)
 
 
-def pending_window(spark: SparkSession, root: str) -> tuple[str, str] | None:
-    """The newest window recorded as started but never committed, if any.
+def pending_windows(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """Every window whose latest record says started, oldest first.
 
-    The log holds two short records per load, so it is read whole.
+    A load that stopped half-way leaves its window open, and so does a rerun of
+    a window that had been committed before.
     """
-    log = read_log(spark, root)
-    states = log.groupBy("lo", "hi").agg(F.collect_set("state").alias("states"))
-    newest = states.orderBy(F.col("hi").desc()).limit(1).collect()
-    if not newest or "committed" in newest[0]["states"]:
-        return None
-    return newest[0]["lo"], newest[0]["hi"]
+    latest = read_log(spark, root).groupBy("lo", "hi").agg(F.max_by("state", "logged_at").alias("state"))
+    return [(r.lo, r.hi) for r in latest.where("state = 'started'").orderBy("hi").collect()]
 
 
 def committed_mark(spark: SparkSession, root: str) -> str | None:

@@ -166,3 +166,18 @@ def test_forever_poller_outlives_a_failed_poll(spark, tmp_path):
     assert len(reports) == 2 and all("unreachable" in r.error for r in reports) and waits == [30.0, 30.0]
     with pytest.raises(Exception):
         load.poll_until_current(spark, broken, _job(spark), root, sleep=waits.append)
+
+
+def test_rerun_stopped_half_way_is_redone(spark, tmp_path):
+    """Both an older and the newest committed window recover from a partial rewrite."""
+    root = str(tmp_path / "facts")
+    tracking, job = _events(spark, DAY), _job(spark)
+    ends = [dt.datetime(1970, 1, 1, 23, 59, 59), dt.datetime(2024, 1, 1, 10, 15), dt.datetime(2024, 1, 1, 12, 30)]
+    load.run_load(spark, tracking, job, root, hi=ends[1])
+    load.run_load(spark, tracking, job, root)
+    whole = _totals(fact_store.read_fact_store(spark, root))
+    for lo, hi in zip(ends, ends[1:]):
+        fact_store.log_window(spark, root, lo, hi, "started")
+        fact_store.write_load(load_facts(tracking, job, lo, hi).limit(0), root, hi)
+    assert load.run_load(spark, tracking, job, root)
+    assert _totals(fact_store.read_fact_store(spark, root)) == whole

@@ -40,13 +40,6 @@ def test_source_mark_scan_is_bounded_by_the_sink_mark(spark, tables):
     assert "GreaterThan(ts,2024-03-04 07:59:59)" in text and "ReadSchema: struct<ts:string>" in text
 
 
-def test_broadcast_only_after_the_row_check(spark):
-    small = spark.range(5).withColumnRenamed("id", "job_id")
-    assert "strategy=broadcast" in plan_text(facts.broadcast_if_small(small, 10), "extended")
-    big = spark.range(50).withColumnRenamed("id", "job_id")
-    assert facts.broadcast_if_small(big, 10) is big
-
-
 def test_message_parse_runs_once_per_row(spark, tables):
     text = plan_text(messages.decode_events(read_messages(spark, tables)))
     physical = text.split("== Physical Plan ==")[-1].split("\n\n")[0]
