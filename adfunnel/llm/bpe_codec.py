@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from adfunnel.llm.batches import map_batches, texts_of
 
 WINDOW, MEAN_CHUNK = 8, 512
-# Entries kept per Python worker: about 110 MB of words and 20 MB of chunks.
-MAX_WORDS, MAX_CHUNKS = 500_000, 10_000
+# Entries kept per Python worker: about 50 MB of words and 10 MB of chunks.
+MAX_WORDS, MAX_CHUNKS = 250_000, 5_000
 
 
 def load_tokenizer(path: str):
@@ -61,6 +61,13 @@ class ChunkEncoder:
         self.words: dict[str, bytes] = {"": b""}
         self.chunks: dict[str, tuple[str, bytes | None, str]] = {}
 
+    def tokens(self) -> np.ndarray:
+        """The token of each id."""
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        out = np.empty(max(vocabulary.values()) + 1, object)
+        out[list(vocabulary.values())] = list(vocabulary)
+        return out
+
     def learn(self, words: set[str]) -> None:
         new = [w for w in words if w not in self.words]
         for i in range(0, len(new), 20_000):
@@ -106,6 +113,11 @@ def encoder(path: str) -> ChunkEncoder:
     return ChunkEncoder(path)
 
 
+def ids_column(found: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), dtype="<i4"))
+
+
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every text, without added special tokens."""
 
@@ -113,29 +125,42 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         own = encoder(tokenizer_file)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = own.encode(texts_of(batch.column(1)))
-            ends = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), dtype="<i4"))
-            return pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+            return pa.RecordBatch.from_arrays([batch.column(0), ids_column(own.encode(texts_of(batch.column(1))))], ["doc_id", "ids"])
 
         return step
 
     return map_batches(docs.select("doc_id", "text"), start, "doc_id long, ids array<int>")
 
 
+def spell(ids: pa.Array, tokens: np.ndarray) -> pa.Array:
+    return pa.array([" ".join(tokens[x.values.to_numpy()]) if x.is_valid else "" for x in ids], pa.string())
+
+
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id``, ``ids`` and the ``text`` that the ids stand for, special tokens included."""
 
     def start():
-        tokenizer = load_tokenizer(tokenizer_file)
-        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-        token = np.empty(max(vocabulary.values()) + 1, object)
-        token[list(vocabulary.values())] = list(vocabulary)
+        tokens = encoder(tokenizer_file).tokens()
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            texts = [" ".join(token[ids.values.to_numpy()]) if ids.is_valid else "" for ids in batch.column(1)]
-            return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            return pa.RecordBatch.from_arrays([*batch.columns, spell(batch.column(1), tokens)], ["doc_id", "ids", "text"])
 
         return step
 
     return map_batches(encoded.select("doc_id", "ids"), start, "doc_id long, ids array<int>, text string")
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """What ``decode`` gives for the result of ``encode``, in one pass and one Python worker for each core."""
+
+    def start():
+        own = encoder(tokenizer_file)
+        tokens = own.tokens()
+
+        def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+            ids = ids_column(own.encode(texts_of(batch.column(1))))
+            return pa.RecordBatch.from_arrays([batch.column(0), ids, spell(ids, tokens)], ["doc_id", "ids", "text"])
+
+        return step
+
+    return map_batches(docs.select("doc_id", "text"), start, "doc_id long, ids array<int>, text string")

@@ -69,8 +69,7 @@ def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def round_trip_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
-    path = tokenizer_file("word_bpe_49k.json")
-    decoded = bpe_codec.decode(bpe_codec.encode(read(spark, tables_dir, "documents"), path), path)
+    decoded = bpe_codec.round_trip(read(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -7,7 +7,7 @@ from functools import lru_cache
 import numpy as np
 import xxhash
 
-MAX_WORDS = 500_000  # word hashes kept per Python worker, about 75 MB
+MAX_WORDS = 250_000  # word hashes kept per Python worker, about 40 MB
 
 
 class WordHashes(dict):

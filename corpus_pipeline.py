@@ -57,8 +57,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, their number, and the text they decode to."""
-    path = jobs.tokenizer_file("word_bpe_49k.json")
-    return bpe_codec.decode(bpe_codec.encode(docs, path), path).withColumn("n_tokens", F.size("ids").cast("long"))
+    return bpe_codec.round_trip(docs, jobs.tokenizer_file("word_bpe_49k.json")).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

@@ -71,6 +71,7 @@ def test_bpe_codec(spark, texts):
     found = {r.doc_id: (r.ids, r.text) for r in bpe_codec.decode(bpe_codec.encode(table(spark, texts), path), path).collect()}
     want = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
     assert found == {i: (ids, library.decode(ids, skip_special_tokens=False)) for i, ids in enumerate(want)}
+    assert found == {r.doc_id: (r.ids, r.text) for r in bpe_codec.round_trip(table(spark, texts), path).collect()}
 
 
 def test_personal_data_matches_plain_patterns():
