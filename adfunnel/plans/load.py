@@ -180,6 +180,5 @@ def rebuild_facts(spark: SparkSession, tables_dir: str, root: str | None = None)
     if hi is None:
         return fact_store.read_fact_store(spark, root)
     rows = load_facts(tracking, read_job(spark, tables_dir), lo, hi)
-    fact_store.replace_store(rows, root, hi)
-    fact_store.log_window(spark, root, lo, hi, "committed")
+    fact_store.replace_store(rows, root, lo, hi)
     return fact_store.read_fact_store(spark, root)

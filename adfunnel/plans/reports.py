@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adfunnel.operators import reports
+from adfunnel.operators import anomalies, reports
 from adfunnel.sources.tables import read_facts
 
 
@@ -50,3 +50,8 @@ def consolidate_hourly_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_table_quality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.fact_table_quality_check(read_facts(spark, tables_dir))
+
+
+def publisher_hourly_anomalies(spark: SparkSession, tables_dir: str, days: int = 7, spreads: float = 3.0) -> DataFrame:
+    """Hours with unusual clicks or spend of a publisher, for fraud and outage alerts."""
+    return anomalies.publisher_hourly_anomalies(read_facts(spark, tables_dir), days, spreads)

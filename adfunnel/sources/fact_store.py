@@ -12,6 +12,7 @@ after.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ LOG_SCHEMA = T.StructType(
 )
 
 
+SWITCH_SCHEMA = "version string, at string"
+
+
+def _now() -> str:
+    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
 def load_id(mark: _dt.datetime) -> str:
     return mark.strftime("%Y%m%d%H%M%S")
 
@@ -42,8 +50,17 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def current(spark: SparkSession, root: str) -> str:
+    """Folder of the store's current version: ``root`` itself until a rebuild replaced it."""
+    if not _fs_exists(spark, f"{root}/_versions/switches"):
+        return root
+    r = spark.read.schema(SWITCH_SCHEMA).json(f"{root}/_versions/switches").agg(F.max_by("version", "at")).first()
+    return f"{root}/_versions/{r[0]}" if r[0] else root
+
+
 def read_fact_store(spark: SparkSession, root: str) -> DataFrame:
     """The fact table's fifteen columns; empty when nothing was written yet."""
+    root = current(spark, root)
     if not _fs_exists(spark, root):
         return spark.createDataFrame([], FACT_SCHEMA)
     df = spark.read.schema(STORE_SCHEMA).option("basePath", root).parquet(root)
@@ -57,6 +74,7 @@ def newest_load_marks(spark: SparkSession, root: str, n: int = 1) -> list[str]:
     so the folder names give the newest ``updated_at`` values without reading
     any data column: the scan lists files and reads footers only.
     """
+    root = current(spark, root)
     if not _fs_exists(spark, root):
         return []
     loads = spark.read.schema(STORE_SCHEMA).option("basePath", root).parquet(root).select(LOAD_COLUMN)
@@ -73,7 +91,7 @@ def newest_load_mark(spark: SparkSession, root: str) -> str | None:
 
 def read_load(spark: SparkSession, root: str, mark: _dt.datetime) -> DataFrame:
     """The rows one load wrote, found by its mark."""
-    path = f"{root}/{LOAD_COLUMN}={load_id(mark)}"
+    path = f"{current(spark, root)}/{LOAD_COLUMN}={load_id(mark)}"
     if not _fs_exists(spark, path):
         return spark.createDataFrame([], FACT_SCHEMA)
     return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
@@ -85,13 +103,22 @@ def write_load(facts: DataFrame, root: str, mark: _dt.datetime, mode: str = "ove
     ``overwrite`` replaces that load's earlier rows, which makes a retried
     load idempotent; other loads' folders are untouched.
     """
+    root = current(facts.sparkSession, root)
     facts.select(*FACT_COLUMNS).write.mode(mode).partitionBy("dates").parquet(f"{root}/{LOAD_COLUMN}={load_id(mark)}")
 
 
-def replace_store(facts: DataFrame, root: str, mark: _dt.datetime) -> None:
-    """Replace the whole store with one load's rows, partitioned by load and ``dates``."""
-    rows = facts.select(*FACT_COLUMNS).withColumn(LOAD_COLUMN, F.lit(load_id(mark)))
-    rows.write.mode("overwrite").partitionBy(LOAD_COLUMN, "dates").parquet(root)
+def replace_store(facts: DataFrame, root: str, lo: _dt.datetime, hi: _dt.datetime) -> None:
+    """Replace the whole store with one load's rows, the events in ``(lo, hi]``.
+
+    The new version is written beside the old one, with its own load log, and
+    takes effect by one small record at the end. A rebuild that stops before
+    leaves the store as it was. Earlier versions are kept.
+    """
+    spark, version = facts.sparkSession, uuid.uuid4().hex
+    write_load(facts, f"{root}/_versions/{version}", hi)
+    log_window(spark, f"{root}/_versions/{version}", lo, hi, "committed")
+    switch = spark.createDataFrame([(version, _now())], SWITCH_SCHEMA)
+    switch.coalesce(1).write.mode("append").json(f"{root}/_versions/switches")
 
 
 def import_fact_rows(facts: DataFrame, root: str, max_records_per_file: int = 5_000_000) -> None:
@@ -107,19 +134,18 @@ def import_fact_rows(facts: DataFrame, root: str, max_records_per_file: int = 5_
         .write.mode("append")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(LOAD_COLUMN, "dates")
-        .parquet(root)
+        .parquet(current(facts.sparkSession, root))
     )
 
 
 def log_window(spark: SparkSession, root: str, lo: _dt.datetime, hi: _dt.datetime, state: str) -> None:
     """Append one record to the load log: a window and its state ('started' or 'committed')."""
-    now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
-    rec = spark.createDataFrame([(to_text(lo), to_text(hi), state, now)], LOG_SCHEMA)
-    rec.coalesce(1).write.mode("append").json(f"{root}/_loads")
+    rec = spark.createDataFrame([(to_text(lo), to_text(hi), state, _now())], LOG_SCHEMA)
+    rec.coalesce(1).write.mode("append").json(f"{current(spark, root)}/_loads")
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{root}/_loads"
+    path = f"{current(spark, root)}/_loads"
     if not _fs_exists(spark, path):
         return spark.createDataFrame([], LOG_SCHEMA)
     return spark.read.schema(LOG_SCHEMA).json(path)

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adfunnel.functions.times import format_time, from_text
 from adfunnel.operators import clean, facts, metrics
-from adfunnel.schemas import DEFAULT_SOURCE_LABEL, FACT_COLUMNS
+from adfunnel.schemas import DEFAULT_SOURCE_LABEL, EVENT_TYPES, FACT_COLUMNS
 from adfunnel.streaming.common import ONCE, finish, with_trigger
 
 
@@ -66,5 +66,7 @@ def start_continuous_facts(
         finally:
             kept.unpersist()
 
-    writer = raw_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    # Before the batch is cut off from the scan, so that columns and filters reach the files.
+    events = clean.filter_event_type(clean.drop_null_job(clean.project_tracking(raw_stream)), EVENT_TYPES)
+    writer = events.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return finish(with_trigger(writer, trigger).start(), trigger)

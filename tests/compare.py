@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["tracking", "tracking_messages", "tracking_csv_lines", "job", "hourly_facts"]
+TABLES = ["tracking", "tracking_messages", "tracking_csv_lines", "job", "hourly_facts", "visitor_events", "job_owners"]
 
 
 def _norm(v):
@@ -27,6 +27,8 @@ def _norm(v):
         return v.strftime("%Y-%m-%d %H:%M:%S.%f")
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, bytes | bytearray):
         return bytes(v)
     if isinstance(v, bool):

@@ -181,3 +181,20 @@ def test_rerun_stopped_half_way_is_redone(spark, tmp_path):
         fact_store.write_load(load_facts(tracking, job, lo, hi).limit(0), root, hi)
     assert load.run_load(spark, tracking, job, root)
     assert _totals(fact_store.read_fact_store(spark, root)) == whole
+
+
+def test_rebuild_stopped_half_way_leaves_the_store_as_it_was(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "facts")
+    tracking, job = _events(spark, DAY), _job(spark)
+    load.run_load(spark, tracking, job, root)
+    whole = sorted(spark_rows(fact_store.read_fact_store(spark, root)), key=repr)
+    lo, hi = dt.datetime(1970, 1, 1, 23, 59, 59), marks.fetch_source_mark(tracking)
+    with monkeypatch.context() as m:
+        m.setattr(fact_store, "log_window", lambda *a: 1 / 0)  # stops after the rows are written
+        with pytest.raises(ZeroDivisionError):
+            fact_store.replace_store(load_facts(tracking, job, lo, hi).limit(1), root, lo, hi)
+    assert not load.run_load(spark, tracking, job, root).loaded
+    assert sorted(spark_rows(fact_store.read_fact_store(spark, root)), key=repr) == whole
+    fact_store.replace_store(load_facts(tracking, job, lo, hi), root, lo, hi)
+    assert not load.run_load(spark, tracking, job, root).loaded
+    assert sorted(spark_rows(fact_store.read_fact_store(spark, root)), key=repr) == whole
