@@ -30,6 +30,7 @@ TEXT_WEIGHT = 50  # trigrams' worth of evidence that a text gives at most, since
 DECLARED_RIGHT, ADDRESS_RIGHT = 0.9, 0.6
 HOST_PRIOR, DOMAIN_PRIOR = 10.0, 50.0  # rows that the smoothing counts for
 LEAST_SHARE = 0.0005  # of all rows, for a declared language to get a model
+COMMON_HOSTS = 1_000  # a host is common if it has at least this part of all rows, so there are no more
 
 
 def trigram_counts(text: str) -> np.ndarray:
@@ -85,17 +86,31 @@ def with_likelihoods(rows: DataFrame, models: np.ndarray) -> DataFrame:
 
 
 def host_priors(rows: DataFrame, languages: list[str]) -> DataFrame:
-    """``host`` and ``prior``, the smoothed share of each language among its rows."""
-    known = rows.where(F.col("declared").isin(languages) & F.col("host").isNotNull())
-    hosts = known.groupBy("host").agg(F.array(*[F.count_if(F.col("declared") == x) for x in languages]).alias("n"))
+    """``host``, ``prior``, the smoothed share of each language among its rows, and whether it is ``common``."""
+    declared = F.array(*[F.count_if(F.col("declared") == x) for x in languages])
+    hosts = rows.where("host is not null").groupBy("host").agg(F.count("*").alias("rows"), declared.alias("n"))
     hosts = hosts.withColumn("domain", F.regexp_extract("host", r"([^.]+\.)?[^.]*$", 0))
     total = lambda n: F.aggregate(n, F.lit(0.0), lambda a, x: a + x)
     sums = F.array(*[F.sum(F.col("n")[i]) for i in range(len(languages))]).alias("n")
-    everywhere = hosts.agg(sums).first().n
+    everywhere, all_rows = hosts.agg(sums, F.sum("rows")).first()
     share = F.array(*[F.lit(((x or 0) + 1.0) / (sum(y or 0 for y in everywhere) + len(languages))) for x in everywhere])
     smooth = lambda n, parent, weight: F.zip_with(n, parent, lambda x, p: (x + weight * p) / (total(n) + weight))
     domains = hosts.groupBy("domain").agg(sums).select("domain", smooth(F.col("n"), share, DOMAIN_PRIOR).alias("parent"))
-    return hosts.join(domains, "domain").select("host", smooth(F.col("n"), F.col("parent"), HOST_PRIOR).alias("prior"))
+    common = F.col("rows") * COMMON_HOSTS >= (all_rows or 0)
+    return hosts.join(domains, "domain").select("host", smooth(F.col("n"), F.col("parent"), HOST_PRIOR).alias("prior"), common.alias("common"))
+
+
+def with_priors(evidence: DataFrame, priors: DataFrame) -> DataFrame:
+    """``evidence`` with the ``prior`` of its host, null without one.
+
+    The priors of common hosts, ``COMMON_HOSTS`` at most, go to every executor, so
+    no task gets all rows of a large host. Only the other rows are shuffled.
+    """
+    common = priors.where("common").select("host", "prior")
+    first = evidence.join(F.broadcast(common), "host", "left")
+    done = F.col("host").isNull() | F.col("prior").isNotNull()
+    rest = first.where(~done).drop("prior").join(priors.where("not common").select("host", "prior"), "host", "left")
+    return first.where(done).unionByName(rest)
 
 
 def identify(rows: DataFrame) -> DataFrame:
@@ -107,7 +122,7 @@ def identify(rows: DataFrame) -> DataFrame:
     if not languages:
         return rows.select("id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"))
     evidence = saved(rows.sparkSession, with_likelihoods(rows, models), "language-evidence")
-    joined = evidence.join(host_priors(evidence, languages), "host", "left")
+    joined = with_priors(evidence, saved(rows.sparkSession, host_priors(evidence, languages), "host-priors"))
 
     def hint(code: Column, language: str, right: float) -> Column:
         wrong = (1 - right) / max(1, len(languages) - 1)
