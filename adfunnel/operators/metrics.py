@@ -11,6 +11,8 @@ event type for such grains (null otherwise) keeps that split.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,17 +101,20 @@ def _funnel_aggregates(absent_as_null: bool) -> list[Column]:
     ]
 
 
-def funnel_metrics(events: DataFrame, merge_null_keys: bool = False, absent_as_null: bool = True) -> DataFrame:
+def funnel_metrics(
+    events: DataFrame, merge_null_keys: bool = False, absent_as_null: bool = True, also: Sequence[str] = ()
+) -> DataFrame:
     """All four per-type measures on the grain in one aggregate.
 
     ``events`` are cleaned events of the four types. With
     ``merge_null_keys=False`` (the default) a grain with a null
     publisher, campaign or group gives one row per event type. Absent
-    measures are null when ``absent_as_null``, else 0.
+    measures are null when ``absent_as_null``, else 0. ``also`` names further
+    columns to group by.
     """
-    keys = _grain_cols() + ([] if merge_null_keys else [null_key_split().alias(_SPLIT)])
+    keys = [*also, *_grain_cols()] + ([] if merge_null_keys else [null_key_split().alias(_SPLIT)])
     out = events.groupBy(*keys).agg(*_funnel_aggregates(absent_as_null))
-    return out.select(*GRAIN, "bid_set", "spend_hour", "click", "conversion", "qualified", "unqualified")
+    return out.select(*also, *GRAIN, "bid_set", "spend_hour", "click", "conversion", "qualified", "unqualified")
 
 
 def merge_funnel_metrics(events: DataFrame) -> DataFrame:

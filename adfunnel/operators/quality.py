@@ -115,11 +115,12 @@ def late_event_audit(tracking: DataFrame, sink_mark: _dt.datetime) -> DataFrame:
 def reconcile_facts_with_raw(tracking: DataFrame, facts: DataFrame) -> DataFrame:
     """Daily counts per event type: valid raw events (once per ``create_time``) against the fact table.
 
-    Both sides are reduced to one row per date before the full outer join.
+    Repeats are dropped once for all types, and both sides are reduced to one
+    row per date before the full outer join.
     """
-    ev = valid_events(tracking, keep=["create_time"])
-    raw = ev.groupBy(event_date("ts").alias("dates")).agg(
-        *[F.count_distinct(F.when(F.col("custom_track") == t, F.col("create_time"))).alias(f"raw_{n}")
+    ev = valid_events(tracking, keep=["create_time"]).select(event_date("ts").alias("dates"), "custom_track", "create_time").distinct()
+    raw = ev.groupBy("dates").agg(
+        *[F.count_if((F.col("custom_track") == t) & F.col("create_time").isNotNull()).alias(f"raw_{n}")
           for t, n in zip(EVENT_TYPES, ["clicks", "conversion", "qualified", "unqualified"])]
     )
     fact = facts.groupBy("dates").agg(

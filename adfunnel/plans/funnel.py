@@ -116,13 +116,16 @@ def enrich_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.enrich_company(m, facts.load_job_dimension(read_job(spark, tables_dir)))
 
 
-def _source_mark(spark: SparkSession, tables_dir: str) -> _dt.datetime | None:
-    return marks.fetch_source_mark(read_tracking(spark, tables_dir))
+def _metrics_and_mark(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, _dt.datetime | None]:
+    """The window's merged metrics and the source mark, for which old events are read only if there are no new ones."""
+    tracking = read_tracking(spark, tables_dir)
+    lo, hi = load_window(tracking, read_facts(spark, tables_dir))
+    merged = metrics.merge_funnel_metrics(clean.valid_events(tracking, lo, hi or lo))
+    return merged, hi or marks.fetch_source_mark(tracking)
 
 
 def stamp_lineage(spark: SparkSession, tables_dir: str, label: str = DEFAULT_SOURCE_LABEL) -> DataFrame:
-    m = merge_funnel_metrics(spark, tables_dir)
-    mark = _source_mark(spark, tables_dir)
+    m, mark = _metrics_and_mark(spark, tables_dir)
     if mark is None:
         return m.withColumns({"updated_at": F.lit(None).cast("timestamp"), "sources": F.lit(label)})
     return facts.stamp_lineage(m, mark, label)
@@ -138,10 +141,10 @@ def fill_zero_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def finalize_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The step-by-step form of the load: merged metrics, company, lineage, names, zeros, order."""
-    mark = _source_mark(spark, tables_dir)
+    m, mark = _metrics_and_mark(spark, tables_dir)
     if mark is None:
         return _empty_facts(spark)
-    return facts.finalize_facts(enrich_company(spark, tables_dir), mark)
+    return facts.finalize_facts(facts.enrich_company(m, facts.load_job_dimension(read_job(spark, tables_dir))), mark)
 
 
 def preview_facts(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:

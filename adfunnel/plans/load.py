@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.functions.times import from_text
-from adfunnel.operators import marks
+from adfunnel.operators import late_repair, marks
 from adfunnel.plans.funnel import load_facts
-from adfunnel.schemas import DEFAULT_SOURCE_LABEL, EMPTY_SINK_MARK
+from adfunnel.schemas import DEFAULT_SOURCE_LABEL, EMPTY_SINK_MARK, FACT_SCHEMA
 from adfunnel.session import new_work_dir
 from adfunnel.sources import fact_store
 from adfunnel.sources.tables import read_job, read_tracking
@@ -57,10 +58,13 @@ def sink_mark_of_store(spark: SparkSession, root: str) -> _dt.datetime:
 
 def _write_window(
     spark: SparkSession, tracking: DataFrame, job: DataFrame, root: str,
-    lo: _dt.datetime, hi: _dt.datetime, label: str,
+    lo: _dt.datetime, hi: _dt.datetime, label: str, again: bool = False,
 ) -> None:
+    began = fact_store.now_text()
     fact_store.log_window(spark, root, lo, hi, "started")
     fact_store.write_load(load_facts(tracking, job, lo, hi, label=label), root, hi)
+    if again:
+        fact_store.log_rerun(spark, root, hi, began)
     fact_store.log_window(spark, root, lo, hi, "committed")
 
 
@@ -69,7 +73,7 @@ def recover(spark: SparkSession, tracking: DataFrame, job: DataFrame, root: str,
     pending = fact_store.pending_windows(spark, root)
     for lo, hi in pending:
         log.warning("redoing uncommitted load window (%s, %s]", lo, hi)
-        _write_window(spark, tracking, job, root, from_text(lo), from_text(hi), label)
+        _write_window(spark, tracking, job, root, from_text(lo), from_text(hi), label, again=True)
     return bool(pending)
 
 
@@ -126,7 +130,7 @@ def rerun_window(
     elif lo is None:
         older = facts.where(F.col("updated_at") < F.lit(hi.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp"))
         lo = marks.fetch_sink_mark(older)
-    _write_window(spark, tracking, job, root, lo, hi, label)
+    _write_window(spark, tracking, job, root, lo, hi, label, again=True)
     return fact_store.read_fact_store(spark, root)
 
 
@@ -139,19 +143,22 @@ def poll_until_current(
     max_polls: int | None = None,
     forever: bool = False,
     sleep: Callable[[float], None] = time.sleep,
+    latest: Callable[[], _dt.datetime] | None = None,
 ) -> list[LoadReport]:
     """The polling loop: load whenever the raw table is ahead, wait, poll again.
 
     It stops at the first poll that finds nothing to load (the fixed point
     of tables that stopped changing) unless ``forever``; a forever-running
     loop also outlives a failed poll. Each poll's duration and marks are
-    logged and returned.
+    logged and returned. ``latest`` gives the latest event time to load at each
+    poll, for example the present: else one event dated years ahead would
+    move the mark there and keep all later events out.
     """
     reports: list[LoadReport] = []
     while max_polls is None or len(reports) < max_polls:
         t0 = time.monotonic()
         try:
-            r = run_load(spark, tracking, job, root)
+            r = run_load(spark, tracking, job, root, hi=latest() if latest else None)
         except Exception as exc:
             # A poll that fails (a source briefly unreachable) ends a bounded
             # run; a forever-running poller logs it and tries again next time.
@@ -166,6 +173,31 @@ def poll_until_current(
     return reports
 
 
+def repair_late_facts(
+    spark: SparkSession, tracking: DataFrame, job: DataFrame, root: str, label: str = DEFAULT_SOURCE_LABEL
+) -> DataFrame:
+    """Add the fact rows of events that landed too late for their load; returns the rows added.
+
+    Marks stay as they are. Events that an earlier repair or a rerun of their
+    load has counted are not added again.
+    """
+    version, run = fact_store.current(spark, root), uuid.uuid4().hex
+    place = f"{version}/_repairs/{run}"
+    marks_known = fact_store.read_fact_store(spark, root).select("updated_at").where("updated_at is not null").distinct()
+    lost = late_repair.lost_events(tracking, marks_known)
+    lost = lost.withColumn(fact_store.LOAD_COLUMN, F.date_format("updated_at", "yyyyMMddHHmmss"))
+    lost = lost.join(fact_store.rerun_times(spark, root), fact_store.LOAD_COLUMN, "left").where("rerun_at is null or landed_at > rerun_at")
+    counted = fact_store.repaired_rows(spark, version, "events", lost.drop("rerun_at").schema)
+    if counted:
+        lost = lost.join(counted.select("create_time"), "create_time", "left_anti")
+    lost.drop("rerun_at").write.parquet(f"{place}/events")
+    lost = spark.read.schema(lost.drop("rerun_at").schema).parquet(f"{place}/events")
+    rows = late_repair.late_facts(lost, job, label)
+    rows.withColumn(fact_store.LOAD_COLUMN, F.date_format("updated_at", "yyyyMMddHHmmss")).write.parquet(f"{place}/facts")
+    fact_store.log_repair(spark, root, run, None, fact_store.now_text())
+    return spark.read.schema(FACT_SCHEMA).parquet(f"{place}/facts")
+
+
 def rebuild_facts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Full load into an empty fact table: every valid event up to the source mark.
 

@@ -7,6 +7,10 @@ else; filters on ``dates`` still prune folders. A log of load windows sits
 in ``<root>/_loads`` (ignored by readers, since it starts with '_'): a
 window is recorded as started before its rows are written and as committed
 after.
+
+Rows added later to past loads are kept apart, in ``<root>/_repairs``, with the
+ids of their events. They take effect by one small record at the end, and end
+when their load is rerun, since the rerun counts those events itself.
 """
 
 from __future__ import annotations
@@ -34,9 +38,10 @@ LOG_SCHEMA = T.StructType(
 
 
 SWITCH_SCHEMA = "version string, at string"
+REPAIR_SCHEMA = "run string, load string, at string"  # a finished repair, or a rerun load
 
 
-def _now() -> str:
+def now_text() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
 
 
@@ -64,7 +69,45 @@ def read_fact_store(spark: SparkSession, root: str) -> DataFrame:
     if not _fs_exists(spark, root):
         return spark.createDataFrame([], FACT_SCHEMA)
     df = spark.read.schema(STORE_SCHEMA).option("basePath", root).parquet(root)
-    return df.select(*FACT_COLUMNS)
+    repaired = repaired_rows(spark, root, "facts", STORE_SCHEMA)
+    return (df.unionByName(repaired) if repaired else df).select(*FACT_COLUMNS)
+
+
+def repaired_rows(spark: SparkSession, root: str, part: str, schema: T.StructType | str) -> DataFrame | None:
+    """What finished repairs wrote as ``part``, without loads that were rerun since; None without repairs.
+
+    ``root`` is the folder of the store's current version.
+    """
+    if not _fs_exists(spark, f"{root}/_repairs/log"):
+        return None
+    records = spark.read.schema(REPAIR_SCHEMA).json(f"{root}/_repairs/log")
+    runs = records.where("run is not null").select("run", "at").collect()
+    if not runs:
+        return None
+    reruns = records.where("run is null").groupBy("load").agg(F.max("at").alias("rerun_at"))
+    rows = None
+    for r in runs:
+        one = spark.read.schema(schema).parquet(f"{root}/_repairs/{r.run}/{part}").withColumn("_at", F.lit(r.at))
+        rows = one if rows is None else rows.unionByName(one)
+    kept = rows.join(reruns, LOAD_COLUMN, "left").where("rerun_at is null or rerun_at < _at")
+    return kept.drop("rerun_at", "_at")
+
+
+def rerun_times(spark: SparkSession, root: str) -> DataFrame:
+    """``load`` and ``rerun_at``, when its latest rerun began, for every load that was rerun."""
+    path = f"{current(spark, root)}/_repairs/log"
+    records = spark.read.schema(REPAIR_SCHEMA).json(path) if _fs_exists(spark, path) else spark.createDataFrame([], REPAIR_SCHEMA)
+    return records.where("run is null").groupBy("load").agg(F.to_timestamp(F.max("at")).alias("rerun_at"))
+
+
+def log_repair(spark: SparkSession, root: str, run: str | None, load: str | None, at: str) -> None:
+    record = spark.createDataFrame([(run, load, at)], REPAIR_SCHEMA)
+    record.coalesce(1).write.mode("append").json(f"{current(spark, root)}/_repairs/log")
+
+
+def log_rerun(spark: SparkSession, root: str, mark: _dt.datetime, began: str) -> None:
+    """Record that a load was computed anew from what the raw table held at ``began``."""
+    log_repair(spark, root, None, load_id(mark), began)
 
 
 def newest_load_marks(spark: SparkSession, root: str, n: int = 1) -> list[str]:
@@ -117,7 +160,7 @@ def replace_store(facts: DataFrame, root: str, lo: _dt.datetime, hi: _dt.datetim
     spark, version = facts.sparkSession, uuid.uuid4().hex
     write_load(facts, f"{root}/_versions/{version}", hi)
     log_window(spark, f"{root}/_versions/{version}", lo, hi, "committed")
-    switch = spark.createDataFrame([(version, _now())], SWITCH_SCHEMA)
+    switch = spark.createDataFrame([(version, now_text())], SWITCH_SCHEMA)
     switch.coalesce(1).write.mode("append").json(f"{root}/_versions/switches")
 
 
@@ -140,7 +183,7 @@ def import_fact_rows(facts: DataFrame, root: str, max_records_per_file: int = 5_
 
 def log_window(spark: SparkSession, root: str, lo: _dt.datetime, hi: _dt.datetime, state: str) -> None:
     """Append one record to the load log: a window and its state ('started' or 'committed')."""
-    rec = spark.createDataFrame([(to_text(lo), to_text(hi), state, _now())], LOG_SCHEMA)
+    rec = spark.createDataFrame([(to_text(lo), to_text(hi), state, now_text())], LOG_SCHEMA)
     rec.coalesce(1).write.mode("append").json(f"{current(spark, root)}/_loads")
 
 
