@@ -91,7 +91,7 @@ def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language and confidence of every document; its source takes the place of a host."""
     found = language_id.identify(document_evidence(read(spark, tables_dir, "documents")))
-    return found.select(F.col("id").alias("doc_id"), "language", "confidence", F.col("language").isNotNull().alias("accepted"))
+    return found.select(F.col("id").alias("doc_id"), "language", "confidence", "accepted")
 
 
 def document_evidence(docs: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def identify_page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.nullif(F.coalesce(F.nullif(F.regexp_extract(url_filter.url_path(F.col("url")), "^/([a-z]{2})(/|$)", 1), F.lit("")), F.regexp_extract(host, r"\.([a-z]{2})$", 1)), F.lit("")).alias("address"),
         host.alias("host"),
     )
-    return language_id.identify(evidence).withColumnRenamed("id", "page_id")
+    return language_id.identify(evidence).select(F.col("id").alias("page_id"), "language", "confidence")
 
 
 def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

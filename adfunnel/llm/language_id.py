@@ -8,10 +8,13 @@ For each language the log-probabilities of all evidence add up:
 - the host, whose mix of declared languages is smoothed towards that of its
   domain, and this towards that of the whole corpus.
 
-The models are counted over all rows with a declared language. A text that fits
-random bytes better than any language is rejected, and so is one without three
-bytes of content; both have a null ``language`` and a ``confidence`` of 0. Other
-absent evidence is neutral.
+The models are counted over all rows with a declared language, one for every
+language with ``LEAST_TEXT`` trigrams, however rare it is among the rows. A text
+that fits random bytes better than any language is rejected, and so is one
+without three bytes of content; both have a null ``language`` and a
+``confidence`` of 0. A text that fits no model keeps a declared language that has
+none, since nothing speaks against it. Where there are no models at all, other
+texts are neither accepted nor rejected. Other absent evidence is neutral.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ SLOTS = 2**15  # of trigrams in a language's model, addressed by hash
 TEXT_WEIGHT = 50  # trigrams' worth of evidence that a text gives at most, since they depend on each other
 DECLARED_RIGHT, ADDRESS_RIGHT = 0.9, 0.6
 HOST_PRIOR, DOMAIN_PRIOR = 10.0, 50.0  # rows that the smoothing counts for
-LEAST_SHARE = 0.0005  # of all rows, for a declared language to get a model
+LEAST_TEXT = 1_000  # trigrams, about half a page, that a model needs to tell its language from random bytes
 COMMON_HOSTS = 1_000  # a host is common if it has at least this part of all rows, so there are no more
 
 
@@ -43,41 +46,41 @@ def trigram_counts(text: str) -> np.ndarray:
 
 
 def text_models(rows: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The languages, and the log-probability of each slot by language."""
-    seen = rows.where("declared is not null").groupBy("declared").count()
-    found = {r.declared: r["count"] for r in seen.orderBy(F.desc("count")).limit(round(1 / LEAST_SHARE)).collect()}
-    languages = sorted(x for x, n in found.items() if n >= LEAST_SHARE * sum(found.values()))
-    number = {x: i for i, x in enumerate(languages)}
+    """The languages, and the log-probability of each slot (row) by language (column)."""
 
     def start():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            counts = np.zeros((len(languages), SLOTS), np.int64)
+            counts: dict[str, np.ndarray] = {}
             for text, declared in zip(texts_of(batch.column(0)), batch.column(1).to_pylist(), strict=True):
-                if declared in number:
-                    counts[number[declared]] += trigram_counts(text)
-            at = np.flatnonzero(counts)
-            return pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts.ravel()[at])], ["slot", "n"])
+                counts[declared] = counts.get(declared, 0) + trigram_counts(text)
+            at = [np.flatnonzero(c) for c in counts.values()]
+            names = pa.array(counts, pa.string()).take(pa.array(np.repeat(np.arange(len(at)), [len(a) for a in at])))
+            n = np.concatenate([c[a] for c, a in zip(counts.values(), at, strict=True)])
+            return pa.RecordBatch.from_arrays([names, pa.array(np.concatenate(at)), pa.array(n)], ["declared", "slot", "n"])
 
         return step
 
-    table = map_batches(rows.select("text", "declared"), start, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.full(len(languages) * SLOTS, 0.05)
-    counts[table["slot"].to_numpy()] += table["n"].to_numpy()
-    counts = counts.reshape(-1, SLOTS)
-    return languages, np.log(counts / counts.sum(axis=1, keepdims=True))
+    declared = rows.where("declared is not null").select("text", "declared")
+    counts = map_batches(declared, start, "declared string, slot long, n long").groupBy("declared", "slot").agg(F.sum("n").alias("n"))
+    found = counts.groupBy("declared").agg(F.collect_list("slot").alias("slots"), F.collect_list("n").alias("n"), F.sum("n").alias("total"))
+    table = found.where(F.col("total") >= LEAST_TEXT).orderBy("declared").toArrow()
+    models = np.full((SLOTS, table.num_rows), 0.05, np.float32)
+    for i in range(table.num_rows):
+        models[table["slots"][i].values.to_numpy(), i] += table["n"][i].values.to_numpy()
+    return table["declared"].to_pylist(), np.log(models / models.sum(axis=0, dtype=np.float64)).astype(np.float32)
 
 
 def with_likelihoods(rows: DataFrame, models: np.ndarray) -> DataFrame:
     """The evidence without the text, but with its log-likelihoods per language, relative to random bytes."""
-    shared = rows.sparkSession.sparkContext.broadcast(models + math.log(SLOTS))
+    shared = rows.sparkSession.sparkContext.broadcast(models + np.float32(math.log(SLOTS)))
 
     def start():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             out = []
             for text in texts_of(batch.column(4)):
                 counts = trigram_counts(text)
-                n = counts.sum()
-                out.append((shared.value @ counts * (min(n, TEXT_WEIGHT) / n)).tolist() if n else None)
+                at, n = np.flatnonzero(counts), counts.sum()
+                out.append((counts[at] @ shared.value[at] * (min(n, TEXT_WEIGHT) / n)).tolist() if n else None)
             return pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(out, pa.list_(pa.float64()))], ["id", "declared", "address", "host", "text"])
 
         return step
@@ -114,26 +117,37 @@ def with_priors(evidence: DataFrame, priors: DataFrame) -> DataFrame:
 
 
 def identify(rows: DataFrame) -> DataFrame:
-    """``id``, ``language`` and ``confidence`` for every row of ``id``, ``text``, ``declared``, ``address`` and ``host``.
+    """``id``, ``language``, ``confidence`` and ``accepted`` for every row of ``id``, ``text``, ``declared``, ``address`` and ``host``.
 
     ``address`` is a language or country code found in the row's address.
+    ``accepted`` is null if there was no model to judge the text by.
     """
     languages, models = text_models(rows)
-    if not languages:
-        return rows.select("id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"))
     evidence = saved(rows.sparkSession, with_likelihoods(rows, models), "language-evidence")
-    joined = with_priors(evidence, saved(rows.sparkSession, host_priors(evidence, languages), "host-priors"))
-
-    def hint(code: Column, language: str, right: float) -> Column:
-        wrong = (1 - right) / max(1, len(languages) - 1)
-        return F.when(code.isin(languages), F.when(code == language, math.log(right)).otherwise(math.log(wrong))).otherwise(0.0)
-
-    def score(i: int, language: str) -> Column:
-        prior = F.coalesce(F.log(F.col("prior")[i]), F.lit(-math.log(len(languages))))
-        return F.col("text")[i] + prior + hint(F.col("declared"), language, DECLARED_RIGHT) + hint(F.col("address"), language, ADDRESS_RIGHT)
-
-    scored = joined.select("id", "text", F.array(*[F.struct(score(i, x).alias("score"), F.lit(x).alias("language")) for i, x in enumerate(languages)]).alias("all"))
+    if languages:
+        joined = with_priors(evidence, saved(rows.sparkSession, host_priors(evidence, languages), "host-priors"))
+    else:
+        joined = evidence.withColumn("prior", F.lit(None).cast("array<double>"))
+    names = F.lit(languages) if languages else F.array().cast("array<string>")
+    wrong = lambda right: math.log((1 - right) / max(1, len(languages) - 1))
+
+    def hint(place: Column, i: Column, right: float) -> Column:
+        """``place`` is that of the hinted language, from 1 on; others have no model."""
+        return F.when(place > 0, F.when(place == i + 1, math.log(right)).otherwise(wrong(right))).otherwise(0.0)
+
+    def score(text: Column, i: Column) -> Column:
+        prior = F.coalesce(F.log(F.get("prior", i)), F.lit(-math.log(max(1, len(languages)))))
+        return text + prior + hint(F.col("declared_at"), i, DECLARED_RIGHT) + hint(F.col("address_at"), i, ADDRESS_RIGHT)
+
+    placed = joined.select("id", "declared", "text", "prior", *[F.array_position(names, F.col(c)).alias(f"{c}_at") for c in ("declared", "address")])
+    scored = placed.select("id", "declared", "declared_at", "text", F.transform("text", lambda t, i: F.struct(score(t, i).alias("score"), i.alias("i"))).alias("all"))
     best = F.array_max("all")
     certainty = 1 / F.aggregate("all", F.lit(0.0), lambda a, x: a + F.exp(x["score"] - best["score"]))
-    accepted = F.array_max("text") > 0
-    return scored.select("id", F.when(accepted, best["language"]).alias("language"), F.when(accepted, certainty).otherwise(0.0).alias("confidence"))
+    fits = F.coalesce(F.array_max("text") > 0, F.lit(False))
+    unknown = F.col("text").isNotNull() & (F.col("declared_at") == 0)  # declared, but without a model
+    return scored.select(
+        "id",
+        F.when(fits, F.get(names, best["i"])).when(unknown, F.col("declared")).alias("language"),
+        F.when(fits, certainty).when(unknown, DECLARED_RIGHT).otherwise(0.0).alias("confidence"),
+        F.when(fits | F.coalesce(unknown, F.lit(False)), True).when(F.col("text").isNull() | F.lit(bool(languages)), False).alias("accepted"),
+    )

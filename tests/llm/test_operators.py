@@ -143,6 +143,18 @@ def test_language(spark):
     assert [found[i] for i in range(100, 104)] == ["de", None, None, "fr"]
 
 
+EVIDENCE = "id long, text string, declared string, address string, host string"
+
+
+def test_rare_languages(spark):
+    """A language is known by its own text, however many rows the others have."""
+    greek = lambda seed, n: prose(seed, n).lower().translate(str.maketrans("taremolinsu", "ταρεμολινσυ"))
+    rows = [(i, prose(i, 5), "en", None, None) for i in range(4_000)]
+    rows += [(4_000, greek(1, 300), "el", None, None), (4_001, greek(2, 30), None, None, None), (4_002, "ыъэ щюя жшц " * 5, "ru", None, None)]
+    found = {r.id: (r.language, r.accepted) for r in language_id.identify(spark.createDataFrame(rows, EVIDENCE)).where("id >= 3999").collect()}
+    assert found == {3_999: ("en", True), 4_000: ("el", True), 4_001: ("el", True), 4_002: ("ru", True)}
+
+
 def test_quality(spark):
     good = [". ".join(prose(i * 9 + k, 8).capitalize() for k in range(5)) + ".\n" + prose(i, 30) + "." for i in range(60)]
     bad = [("BUY NOW!! " * 9 + "\n") * (i % 4 + 1) for i in range(60)]
