@@ -32,9 +32,9 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose text fits no language; empty ones among them."""
+    """Drop documents whose text fits no language, empty ones among them. Without any model to judge by, others stay."""
     found = language_id.identify(jobs.document_evidence(docs))
-    return without(docs, found.where("language is null").withColumnRenamed("id", "doc_id"))
+    return without(docs, found.where("not accepted").withColumnRenamed("id", "doc_id"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -155,6 +155,15 @@ def test_rare_languages(spark):
     assert found == {3_999: ("en", True), 4_000: ("el", True), 4_001: ("el", True), 4_002: ("ru", True)}
 
 
+def test_no_declared_language(spark):
+    """Without models nothing is known about a text, so it stays; one without content goes."""
+    rows = [(0, prose(1, 90), None, None, None), (1, " ", None, None, "a.org"), (2, None, None, "en", None)]
+    found = language_id.identify(spark.createDataFrame(rows, EVIDENCE)).orderBy("id").collect()
+    assert [(r.language, r.confidence, r.accepted) for r in found] == [(None, 0, None), (None, 0, False), (None, 0, False)]
+    docs = table(spark, [prose(1, 90), "", None]).selectExpr("doc_id", "text", "cast(null as string) lang", "source")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [0]
+
+
 def test_quality(spark):
     good = [". ".join(prose(i * 9 + k, 8).capitalize() for k in range(5)) + ".\n" + prose(i, 30) + "." for i in range(60)]
     bad = [("BUY NOW!! " * 9 + "\n") * (i % 4 + 1) for i in range(60)]
