@@ -143,6 +143,19 @@ def test_language(spark):
     assert [found[i] for i in range(100, 104)] == ["de", None, None, "fr"]
 
 
+def test_url_models_grow(spark):
+    """Many different URLs don't blur what the long contexts tell: each kind has its own words of the same letters."""
+    r = random.Random(3)
+    word = lambda: "".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(9))
+    words = {h: [word() for _ in range(12_000)] for h in ("bad", "good")}
+    urls = [f"http://{h}.net/{w}" for h in words for w in words[h]]
+    asked = [f"http://other.org/{w}" for h in words for w in words[h][:1_000]]
+    rules = [url_filter.Rule("block", "bad.net", "/"), url_filter.Rule("allow", "good.net", "/")]
+    found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(asked + urls)), "page_id long, url string"), rules)
+    right = found.where("page_id < 2000 and (verdict = 'allow') = (page_id >= 1000)").count()
+    assert right > 1_700  # a fifth of the words is kept out of the models
+
+
 EVIDENCE = "id long, text string, declared string, address string, host string"
 
 
