@@ -1,7 +1,8 @@
 """Document fingerprints that show how much two versions differ.
 
-A text is taken as the set of its paragraphs, long ones cut into blocks, each
-by its 64-bit digest. The fingerprint is an invertible Bloom lookup table: each
+A text is taken as the set of its sentences, long ones cut into runs of words,
+each by its 64-bit digest. The text itself says where to cut, so an edit changes
+only the few pieces around it, also in a text of one paragraph. The fingerprint is an invertible Bloom lookup table: each
 digest is added to three cells, which hold a count, the digests and their
 checksums, both combined by exclusive or. Subtracting the cells of two versions
 leaves only the digests that differ. Cells that hold a single one reveal it;
@@ -10,7 +11,7 @@ cannot be taken apart, larger tables are tried.
 
 Large sets are split by digest into segments of about ``PER_SEGMENT`` each, so
 the work grows with the text and not with its square. An absent text counts as
-empty; two texts without paragraphs are alike.
+empty; two texts without pieces are alike.
 
 Everything runs as built-in expressions inside Spark.
 """
@@ -22,7 +23,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK = 512  # characters of a paragraph that share a digest
+ENDS = ".!?。！？"  # of sentences
+# Beyond 48 characters a piece ends with the word. Where no word ends in 48 more, common characters of
+# scripts without blanks, and of codes, end it.
+PIECE = rf"[^\n{ENDS}]{{1,48}}+[^\s{ENDS}]{{0,48}}+[^\s{ENDS}aA0一-俿のกา]{{0,416}}+[^\n{ENDS}]?[{ENDS}]*+|[{ENDS}]++"
 PER_SEGMENT = 8
 SIZES = (8, 16, 32, 64, 128, 256, 512)  # cells in each of the three parts of a table
 ROUNDS = 12
@@ -35,8 +39,8 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def digests(text: Column) -> Column:
-    blocks = F.regexp_extract_all(text, F.lit(rf"[^\n]{{1,{BLOCK}}}"), F.lit(0))
-    return F.array_distinct(F.transform(blocks, lambda b: F.xxhash64(b)))
+    pieces = F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
+    return F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p)))
 
 
 def segments(count: Column) -> Column:
@@ -48,6 +52,18 @@ def within(keys: Column, number: Column, segment: Column) -> Column:
     return F.filter(keys, lambda k: k.bitwiseAND(number - 1) == segment)
 
 
+def split(keys: Column, number: Column) -> Column:
+    """The keys of every segment. They are split in two steps, so that few segments look through all of them."""
+
+    def parts(n: Column) -> Column:
+        first = F.pow(F.lit(2), F.floor(F.log2(n) / 2)).cast("long")
+        fine = lambda own, f, s: F.transform(F.sequence(s, n - 1, f), lambda i: within(own, n, i))
+        coarse = lambda f: F.transform(F.sequence(F.lit(0).cast("long"), f - 1), lambda s: let(within(keys, f, s), lambda own: fine(own, f, s)))
+        return F.flatten(let(first, coarse))
+
+    return let(number, parts)
+
+
 def cell(n: Column, keys: Column, checks: Column) -> Column:
     return F.struct(n.cast("int").alias("n"), keys.alias("keys"), checks.alias("checks"))
 
@@ -97,23 +113,17 @@ def differing(a: Column, b: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of all digests of two sets that both have, found from their tables."""
-
-    def add(total: Column, segment: Column) -> Column:
-        number = segments(F.greatest(F.size(a), F.size(b)))
-        pair = F.struct(within(a, number, segment).alias("a"), within(b, number, segment).alias("b"))
-        return total + let(pair, lambda p: differing(p["a"], p["b"]))
-
-    parts = F.sequence(F.lit(0).cast("long"), segments(F.greatest(F.size(a), F.size(b))) - 1)
+    number = segments(F.greatest(F.size(a), F.size(b)))
+    parts = F.zip_with(split(a, number), split(b, number), differing)
     both = F.size(a) + F.size(b)
-    return let(F.aggregate(parts, F.lit(0), add), lambda d: F.when(both == 0, 1.0).otherwise((both - d) / (both + d)))
+    return let(F.aggregate(parts, F.lit(0), lambda total, d: total + d), lambda d: F.when(both == 0, 1.0).otherwise((both - d) / (both + d)))
 
 
 def fingerprint(keys: Column) -> Column:
     """The smallest table of each segment as text: count and digests of every filled cell."""
-    number = segments(F.size(keys))
     shown = lambda c: F.when(c["n"] == 0, "-").otherwise(F.concat(c["n"].cast("string"), F.lit(":"), F.lower(F.hex(c["keys"]))))
-    part = lambda s: let(within(keys, number, s), lambda own: F.array_join(F.transform(table(own, SIZES[0]), shown), " "))
-    return F.array_join(F.transform(F.sequence(F.lit(0).cast("long"), number - 1), part), "\n")
+    part = lambda own: F.array_join(F.transform(table(own, SIZES[0]), shown), " ")
+    return F.array_join(F.transform(split(keys, segments(F.size(keys))), part), "\n")
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:

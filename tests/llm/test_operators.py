@@ -8,6 +8,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from adfunnel.llm import bpe_codec, components, decontamination, fingerprints, jaccard_join, language_id, line_dedup, pii, quality, token_counts, url_filter
@@ -105,13 +106,22 @@ def test_fingerprints(spark, texts):
     found = fingerprints.with_next_text(table(spark, texts))
     keys = found.select("doc_id", *[fingerprints.digests(found[c]).alias(c) for c in ("text", "next")])
     rows = keys.select("doc_id", fingerprints.fingerprint(keys["text"]).alias("own"), fingerprints.likeness(keys["text"], keys["next"]).alias("near")).collect()
-    parts = [set(re.findall(rf"[^\n]{{1,{fingerprints.BLOCK}}}", t or "")) for t in texts]
+    parts = [set(re.findall(fingerprints.PIECE, t or "", re.ASCII)) for t in texts]
     pairs = {i: (parts[i], parts[(i + 1) % len(parts)]) for i in range(len(parts))}
     assert {r.doc_id: round(r.near, 9) for r in rows} == {i: round(len(a & b) / len(a | b), 9) if a | b else 1.0 for i, (a, b) in pairs.items()}
     own = {r.doc_id: r.own for r in rows}
     assert own[len(ODD)] == own[len(ODD) + 1] != own[len(ODD) + 2]
 
 
+def test_fingerprints_of_edited_paragraphs(spark):
+    """One changed place leaves most of a text's digests as they were, however its paragraphs are laid out."""
+    unbroken = "".join(random.Random(4).choices("abcdefghij", k=3_000))
+    sentences = ". ".join(prose(i, 6) for i in range(9))
+    pairs = [(sentences, sentences[: len(sentences) * 3 // 4] + " Other end"), *[(t[:5] + "#" + t[5:], t) for t in (sentences, prose(8, 500), unbroken)]]
+    keys = spark.createDataFrame(pairs, "a string, b string").select(fingerprints.digests(F.col("a")).alias("a"), fingerprints.digests(F.col("b")).alias("b"))
+    assert all(r.near > 0.5 for r in keys.select(fingerprints.likeness(keys["a"], keys["b"]).alias("near")).collect())
+
+
 def test_url_filter(spark):
     rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "a.net", "/en/")]
     urls = ["http://x.a.NET/en/1?q", "https://b.net/1", "b.net/1", "http://b.net", None, "", "http://notnet/", "ftp://u@c.org:1/p#f"]
