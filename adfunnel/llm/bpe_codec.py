@@ -2,7 +2,8 @@
 
 A rolling hash over the characters cuts each text where its content says so,
 so a passage copied into another document falls into the same chunks there.
-Each task encodes a chunk once and reuses the result. A cut may split a word;
+Each worker reuses the chunks it has encoded, but starts anew after about
+``MAX_CHUNKS`` of them. A cut may split a word;
 the join is then repaired by encoding anew from the last white space before
 the cut to the first after it. At white space the tokenizer starts afresh, so
 from there on both chunks agree with an encoding of the whole text.
