@@ -181,11 +181,11 @@ def count_overlaps(owner: np.ndarray, first: np.ndarray, holders: np.ndarray, to
         total += (part @ part.T) / 2
 
 
-def linked(texts: list[str], ids: np.ndarray, copies: np.ndarray, sides: np.ndarray, guests: np.ndarray, width: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def linked(texts: list[str], ids: np.ndarray, copies: np.ndarray, sides: np.ndarray | None, guests: np.ndarray, width: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """For each set of one group: the smallest id it reaches there, and its number of links.
 
-    ``sides`` tells two blocks apart; if both are given, only links between them
-    count. ``guests`` are compared with each other in another group.
+    ``sides`` tells two blocks apart, of which one may be empty; then only links
+    between them count. ``guests`` are compared with each other in another group.
     """
     sets = [shingle_set(t, width) for t in texts]
     sizes = np.array([len(s) for s in sets])
@@ -193,7 +193,7 @@ def linked(texts: list[str], ids: np.ndarray, copies: np.ndarray, sides: np.ndar
     link = 100 * both >= percent * (sizes[:, None] + sizes - both)
     np.fill_diagonal(link, False)
     link &= ~(guests[:, None] & guests)
-    if sides.any() and not sides.all():
+    if sides is not None:
         link &= sides[:, None] != sides
     low = ids.copy()
     while True:
@@ -208,7 +208,8 @@ def compare_families(batches: Iterator[pa.RecordBatch], width: int, percent: int
 
     def answer(rows: pa.Table) -> pa.RecordBatch:
         ids = rows["doc_id"].to_numpy()
-        low, links = linked(texts_of(rows["text"]), ids, rows["copies"].to_numpy(), np.array(rows["side"]), np.array(rows["guest"]), width, percent)
+        sides = np.array(rows["side"]) if rows["i"][0] != rows["j"][0] else None
+        low, links = linked(texts_of(rows["text"]), ids, rows["copies"].to_numpy(), sides, np.array(rows["guest"]), width, percent)
         return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(low), pa.array(links.astype(np.int64))], ["a", "b", "links"])
 
     held: list[pa.RecordBatch] = []

@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -213,6 +214,14 @@ def test_similar_documents_at_the_threshold(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute.linked_groups(dict(enumerate(docs)))
 
 
+def test_links_between_blocks():
+    """Two sets of one block link there, and not again beside an empty block."""
+    row = {"family": 1, "size_class": 1, "i": 0, "j": 0, "copies": 1, "side": False, "guest": False, "text": prose(1, 50)}
+    rows = [row | {"j": j, "doc_id": i} for j in (0, 1) for i in (5, 6)]
+    found = list(jaccard_join.compare_families(iter([pa.RecordBatch.from_pylist(rows)]), 5, 80))
+    assert [b["links"].to_pylist() for b in found] == [[1, 1], [0, 0]]
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 101), (102, 101), (7, 7)]
     found = components.components(spark.createDataFrame(chain, "a long, b long")).collect()
