@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adfunnel.llm import bpe_codec, decontamination, fingerprints, jaccard_join, language_id, line_dedup, pii, quality, token_counts, url_filter
+from adfunnel.llm import bpe_codec, clustering, decontamination, fingerprints, jaccard_join, language_id, lexical_search, line_dedup, pii, quality, simhash, token_counts, url_filter
 from adfunnel.sources.tables import table_path
 
 TOKEN_LIMIT = 4096
@@ -142,3 +142,23 @@ def compare_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         fingerprints.likeness(F.col("text"), F.col("edited")).alias("near_edited"),
         fingerprints.likeness(F.col("text"), F.col("next")).alias("near_next"),
     )
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding, its distance from the centroid, and how tight the cluster and all clusters are."""
+    members, clusters = clustering.cluster_vectors(read(spark, tables_dir, "embeddings"))
+    listed = sha256(F.array_join(F.col("centroid").cast("array<string>"), ","))
+    everywhere = F.try_sum("inertia").over(Window.partitionBy(F.lit(0)))  # over one row for each cluster
+    clusters = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), everywhere.alias("inertia"), listed.alias("centroid_sha256"))
+    return members.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of near copies that it belongs to."""
+    found = simhash.near_copies(read(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def search_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each test item best, by the terms they share."""
+    return lexical_search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
