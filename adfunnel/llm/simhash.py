@@ -1,8 +1,8 @@
 """Grouping near copies by 64-bit fingerprints of their word shingles.
 
 Two fingerprints link when at most two bits differ. Each is placed in a grid by
-the number of set bits in each of its ``SEGMENTS`` parts. These counts differ by
-no more than the bits do, so linked fingerprints lie within a Manhattan distance
+the number of set bits in each of its 32 segments. These counts differ by no more
+than the bits do, so linked fingerprints lie within a Manhattan distance
 of two, and then share a grid point that is at most one step from either. This
 join leaves the few fingerprints that have any other nearby.
 
@@ -17,9 +17,6 @@ other. Equal texts have equal fingerprints. A null ``doc_id`` counts as the smal
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -30,7 +27,6 @@ from adfunnel.llm.batches import map_batches, saved
 from adfunnel.llm.components import components
 
 WIDTH, SEED = 3, 42
-SEGMENTS, SEGMENT_BITS = 16, 4
 PART = 50_000  # shingles whose bits are counted at once
 NO_ID = -(2**63)
 
@@ -63,31 +59,38 @@ def fingerprints(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     return map_batches(docs.select("doc_id", F.col("text").cast("binary")), start, "doc_id long, bits long")
 
 
+def signed(value: int) -> int:
+    return value - 2**64 if value >> 63 else value
+
+
 def around(classes: DataFrame, value: Column, steps: list[int]) -> DataFrame:
-    """``bits`` with ``value`` itself and ``value`` after each of the steps, as ``value`` and ``step``."""
-    return classes.select("bits", value.alias("value"), F.explode(F.lit([0, *steps]).cast("array<long>")).alias("step"))
+    """``bits`` with ``value`` itself and all values that one of the steps makes of it."""
+    flips = F.explode(F.lit([0, *map(signed, steps)]).cast("array<long>")).alias("flip")
+    return classes.select("bits", value.alias("value"), flips).select("bits", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
 
 
 def grid_points(classes: DataFrame) -> DataFrame:
-    """``bits`` and ``point``: its place in the grid and all places one step away, each as a number."""
-    counts = [F.bit_count(F.shiftrightunsigned("bits", i * SEGMENT_BITS).bitwiseAND(F.lit(2**SEGMENT_BITS - 1))).cast("long") for i in range(SEGMENTS)]
-    base = SEGMENT_BITS + 3  # a count goes from one below none to one above all
-    place = reduce(add, (n * F.lit(base**i) for i, n in enumerate(counts)))
-    near = around(classes, place, [sign * base**i for i in range(SEGMENTS) for sign in (1, -1)])
-    return near.select("bits", (F.col("value") + F.col("step")).alias("point"))
+    """``bits`` with its place in the grid and all places one step away.
+
+    Every pair of bits is a segment and becomes its count of set bits, 0 to 2. A
+    step changes the lower bit of the count, or both.
+    """
+    other, low = F.shiftrightunsigned("bits", 1), F.lit(0x5555555555555555)
+    one, two = F.col("bits").bitwiseXOR(other).bitwiseAND(low), F.col("bits").bitwiseAND(other).bitwiseAND(low)
+    return around(classes, one.bitwiseOR(F.shiftleft(two, 1)), [step << i for i in range(0, 64, 2) for step in (1, 3)])
 
 
 def with_company(classes: DataFrame) -> DataFrame:
     """The ``bits`` that have others within a Manhattan distance of two in the grid."""
     placed = grid_points(classes)
-    shared = placed.groupBy("point").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).where("low < high").select("point")
-    return placed.join(shared, "point", "left_semi").select("bits").distinct()
+    shared = placed.groupBy("value").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).where("low < high").select("value")
+    return placed.join(shared, "value", "left_semi").select("bits").distinct()
 
 
 def links(classes: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` that connect all ``bits`` which differ in two bits at most: those around one value are tied to the smallest."""
-    near = around(classes, F.col("bits"), [*(2**i for i in range(63)), -(2**63)])
-    groups = near.groupBy(F.col("value").bitwiseXOR(F.col("step")).alias("value")).agg(F.collect_list("bits").alias("all")).where(F.size("all") > 1)
+    near = around(classes, F.col("bits"), [1 << i for i in range(64)])
+    groups = near.groupBy("value").agg(F.collect_list("bits").alias("all")).where(F.size("all") > 1)
     return groups.select(F.explode("all").alias("a"), F.array_min("all").alias("b")).where("a <> b").distinct()
 
 
@@ -101,5 +104,6 @@ def near_copies(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     smallest = linked.groupBy("component").agg(F.min("first").alias("component_id"))
     linked = linked.join(smallest, "component").select("bits", "component_id")
     named = classes.join(linked, "bits", "left").select("bits", F.coalesce("component_id", "first").alias("component_id"))
+    named = saved(spark, named, "near-groups")  # a table of its own, so that Spark can split a large group in the join
     given = lambda c: F.nullif(F.col(c), F.lit(NO_ID)).alias(c)
     return found.join(named, "bits").select(given("doc_id"), "bits", given("component_id"))
