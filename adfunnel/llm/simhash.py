@@ -83,7 +83,7 @@ def grid_points(classes: DataFrame) -> DataFrame:
 def with_company(classes: DataFrame) -> DataFrame:
     """The ``bits``, each given once, that have others within a Manhattan distance of two in the grid."""
     tasks = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = grid_points(classes.repartition(tasks, "bits"))  # rows multiply here, so few tasks won't do
+    placed = grid_points(classes.repartition(tasks, F.xxhash64("bits")))  # rows multiply here, so few tasks won't do
     shared = placed.groupBy("value").count().where("count > 1").select("value")
     return placed.join(shared, "value", "left_semi").select("bits").distinct()
 
