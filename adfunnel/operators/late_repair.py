@@ -7,7 +7,7 @@ load with the smallest mark at or after its event time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.functions import evaluate_once
@@ -33,16 +33,18 @@ def with_load_mark(events: DataFrame, marks: DataFrame) -> DataFrame:
     return found.withColumn("updated_at", mark).where("updated_at is not null").drop("_hour", "_marks")
 
 
-def lost_events(tracking: DataFrame, marks: DataFrame) -> DataFrame:
-    """Valid events that landed after their load's mark, each ``create_time`` once, with ``updated_at`` and ``landed_at``.
+def lost_events(tracking: DataFrame, loads: DataFrame, until: Column) -> DataFrame:
+    """Valid events that landed after their load ran, each ``create_time`` once, with the load's ``updated_at``.
 
-    The landing time is the time in the version-1 ``create_time``, in whole
-    seconds; rows with another id are left out.
+    ``loads`` has ``updated_at`` and ``ran_at``. Events that landed after ``until`` are
+    left for later. The landing time is that in the version-1 ``create_time``; rows
+    with another id are left out.
     """
     events = evaluate_once(clean.valid_events(tracking, keep=["create_time"]), canonical_uuid("create_time"), "_id")
     events = events.where(F.substring("_id", 15, 1) == "1")
-    events = events.withColumn("landed_at", F.date_trunc("second", uuid_time("_id"))).drop("_id").where("landed_at > ts")
-    return with_load_mark(events, marks).where("landed_at > updated_at").dropDuplicates(["create_time"])
+    events = events.withColumn("landed_at", uuid_time("_id")).drop("_id").where((F.col("landed_at") > F.col("ts")) & (F.col("landed_at") <= until))
+    found = with_load_mark(events, loads.select("updated_at")).join(loads, "updated_at")
+    return found.where("landed_at > ran_at").dropDuplicates(["create_time"])
 
 
 def late_facts(lost: DataFrame, job: DataFrame, label: str = DEFAULT_SOURCE_LABEL) -> DataFrame:

@@ -2,10 +2,10 @@
 
 A load reads the sink mark (newest ``updated_at`` in the fact table), the
 source mark (newest event time in the raw table), and loads the events in
-between when the source is ahead. The window is logged before its rows are
-written and committed after; an uncommitted window is redone first, its
-folder replaced, so a crash in the middle of a write neither strands rows
-nor counts them twice.
+between when the source is ahead. The window is recorded before its rows are
+written, and they take effect all at once when it is finished; an unfinished
+window is redone first, so a crash in the middle of a write neither strands
+rows nor counts them twice.
 """
 
 from __future__ import annotations
@@ -13,14 +13,13 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import time
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.functions.times import from_text
+from adfunnel.functions.times import from_text, ts_lit
 from adfunnel.operators import late_repair, marks
 from adfunnel.plans.funnel import load_facts
 from adfunnel.schemas import DEFAULT_SOURCE_LABEL, EMPTY_SINK_MARK, FACT_SCHEMA
@@ -45,35 +44,28 @@ class LoadReport:
 
 
 def sink_mark_of_store(spark: SparkSession, root: str) -> _dt.datetime:
-    """The newest mark of the store: its greatest ``updated_at``, or the newest committed
-    window when that is later (a load that found no valid rows still moves the mark).
+    """The newest mark of the store, also of a load that found no valid rows.
 
-    The greatest ``updated_at`` is read from the load folder names, so the
-    cost does not grow with the fact table's rows.
+    It is read from file names, so the cost doesn't grow with the fact table.
     """
-    table_mark = from_text(fact_store.newest_load_mark(spark, root)) or from_text(EMPTY_SINK_MARK)
-    committed = from_text(fact_store.committed_mark(spark, root))
-    return max(table_mark, committed) if committed else table_mark
+    return fact_store.newest_mark(spark, root) or from_text(EMPTY_SINK_MARK)
 
 
 def _write_window(
     spark: SparkSession, tracking: DataFrame, job: DataFrame, root: str,
-    lo: _dt.datetime, hi: _dt.datetime, label: str, again: bool = False,
+    lo: _dt.datetime, hi: _dt.datetime, label: str, kind: str = "load",
 ) -> None:
-    began = fact_store.now_text()
-    fact_store.log_window(spark, root, lo, hi, "started")
-    fact_store.write_load(load_facts(tracking, job, lo, hi, label=label), root, hi)
-    if again:
-        fact_store.log_rerun(spark, root, hi, began)
-    fact_store.log_window(spark, root, lo, hi, "committed")
+    run = fact_store.start(spark, root, kind, lo, hi)
+    fact_store.write_rows(load_facts(tracking, job, lo, hi, label=label), root, run)
+    fact_store.finish(spark, root, run)
 
 
 def recover(spark: SparkSession, tracking: DataFrame, job: DataFrame, root: str, label: str = DEFAULT_SOURCE_LABEL) -> bool:
-    """Redo every window that was started but not committed since; True when one was redone."""
-    pending = fact_store.pending_windows(spark, root)
-    for lo, hi in pending:
-        log.warning("redoing uncommitted load window (%s, %s]", lo, hi)
-        _write_window(spark, tracking, job, root, from_text(lo), from_text(hi), label, again=True)
+    """Redo every window that was started but not finished since; True when one was redone."""
+    pending = fact_store.history(spark, root).open
+    for run in pending:
+        log.warning("redoing unfinished load window (%s, %s]", *run.window)
+        _write_window(spark, tracking, job, root, *run.window, label, run.kind)
     return bool(pending)
 
 
@@ -116,21 +108,15 @@ def rerun_window(
     """Recompute one load window and replace the rows that load wrote.
 
     Defaults: ``hi`` is the newest ``updated_at`` and ``lo`` the next smaller
-    one (the empty-table mark if none). The load's folder is replaced, so a
-    repeated run leaves the same table.
+    one (the empty-table mark if none). A repeated run leaves the same table.
     """
-    facts = fact_store.read_fact_store(spark, root)
     if hi is None:
-        two = fact_store.newest_load_marks(spark, root, 2)
-        if not two:
-            return facts
-        hi = from_text(two[0])
-        if lo is None:
-            lo = from_text(two[1]) if len(two) > 1 else from_text(EMPTY_SINK_MARK)
-    elif lo is None:
-        older = facts.where(F.col("updated_at") < F.lit(hi.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp"))
-        lo = marks.fetch_sink_mark(older)
-    _write_window(spark, tracking, job, root, lo, hi, label, again=True)
+        hi = next(iter(fact_store.newest_marks(spark, root)), None)
+        if hi is None:
+            return fact_store.read_fact_store(spark, root)
+    if lo is None:
+        lo = next(iter(fact_store.newest_marks(spark, root, before=hi)), from_text(EMPTY_SINK_MARK))
+    _write_window(spark, tracking, job, root, lo, hi, label, "again")
     return fact_store.read_fact_store(spark, root)
 
 
@@ -144,6 +130,7 @@ def poll_until_current(
     forever: bool = False,
     sleep: Callable[[float], None] = time.sleep,
     latest: Callable[[], _dt.datetime] | None = None,
+    compact_after: int = 1_000,
 ) -> list[LoadReport]:
     """The polling loop: load whenever the raw table is ahead, wait, poll again.
 
@@ -152,13 +139,16 @@ def poll_until_current(
     loop also outlives a failed poll. Each poll's duration and marks are
     logged and returned. ``latest`` gives the latest event time to load at each
     poll, for example the present: else one event dated years ahead would
-    move the mark there and keep all later events out.
+    move the mark there and keep all later events out. Once ``compact_after``
+    runs have piled up, their files are merged.
     """
     reports: list[LoadReport] = []
     while max_polls is None or len(reports) < max_polls:
         t0 = time.monotonic()
         try:
             r = run_load(spark, tracking, job, root, hi=latest() if latest else None)
+            if r.loaded and len(fact_store.history(spark, root).done) > compact_after:
+                fact_store.compact(spark, root)
         except Exception as exc:
             # A poll that fails (a source briefly unreachable) ends a bounded
             # run; a forever-running poller logs it and tries again next time.
@@ -178,24 +168,15 @@ def repair_late_facts(
 ) -> DataFrame:
     """Add the fact rows of events that landed too late for their load; returns the rows added.
 
-    Marks stay as they are. Events that an earlier repair or a rerun of their
-    load has counted are not added again.
+    Marks stay as they are. An event is late if it landed after its load ran. What
+    an earlier repair, or a rerun of the load, has counted is not added again.
     """
-    version, run = fact_store.current(spark, root), uuid.uuid4().hex
-    place = f"{version}/_repairs/{run}"
-    marks_known = fact_store.read_fact_store(spark, root).select("updated_at").where("updated_at is not null").distinct()
-    lost = late_repair.lost_events(tracking, marks_known)
-    lost = lost.withColumn(fact_store.LOAD_COLUMN, F.date_format("updated_at", "yyyyMMddHHmmss"))
-    lost = lost.join(fact_store.rerun_times(spark, root), fact_store.LOAD_COLUMN, "left").where("rerun_at is null or landed_at > rerun_at")
-    counted = fact_store.repaired_rows(spark, version, "events", lost.drop("rerun_at").schema)
-    if counted:
-        lost = lost.join(counted.select("create_time"), "create_time", "left_anti")
-    lost.drop("rerun_at").write.parquet(f"{place}/events")
-    lost = spark.read.schema(lost.drop("rerun_at").schema).parquet(f"{place}/events")
-    rows = late_repair.late_facts(lost, job, label)
-    rows.withColumn(fact_store.LOAD_COLUMN, F.date_format("updated_at", "yyyyMMddHHmmss")).write.parquet(f"{place}/facts")
-    fact_store.log_repair(spark, root, run, None, fact_store.now_text())
-    return spark.read.schema(FACT_SCHEMA).parquet(f"{place}/facts")
+    run = fact_store.start(spark, root, "add", None, None, fact_store.REPAIR)
+    lost = late_repair.lost_events(tracking, fact_store.load_times(spark, root), ts_lit(run.began_text))
+    fact_store.write_rows(late_repair.late_facts(lost, job, label), root, run)
+    added = fact_store.read_runs(spark, root, [run], [])
+    fact_store.finish(spark, root, run)
+    return added
 
 
 def rebuild_facts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

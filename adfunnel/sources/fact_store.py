@@ -1,211 +1,247 @@
-"""The fact table as a Parquet folder, one sub-folder per load.
-
-Layout: ``<root>/load=<mark>/dates=<day>/part-*.parquet``, where ``<mark>``
-is the load's ``updated_at`` as ``yyyyMMddHHmmss``. Each load owns its
-folder, so a retried load replaces exactly the rows it wrote and nothing
-else; filters on ``dates`` still prune folders. A log of load windows sits
-in ``<root>/_loads`` (ignored by readers, since it starts with '_'): a
-window is recorded as started before its rows are written and as committed
-after.
-
-Rows added later to past loads are kept apart, in ``<root>/_repairs``, with the
-ids of their events. They take effect by one small record at the end, and end
-when their load is rerun, since the rerun counts those events itself.
+"""The fact table as a Parquet folder that many small loads fill.
+
+Every write is a *run* with a folder of its own, ``<root>/run=<run>/dates=<day>``.
+It takes effect by one empty file in ``<root>/_runs/<generation>``, whose name says
+what the run did. Until then no reader sees its rows, so a write that stops halfway
+leaves the table as it was. What a poll needs to know is in the names of these
+files, and reading it starts no Spark job.
+
+- ``load`` holds the rows of one load window and ``again`` those of a rerun, which
+  replaces the rows that carry the same mark (``updated_at``).
+- ``add`` holds rows of any loads: an import, a repair, a batch of a stream.
+- ``mark`` holds no rows, only a mark.
+
+``compact`` writes the rows of many small runs into few files and starts a new
+generation, which readers switch to at once. Folders of earlier generations are
+no longer read; ``replaced_folders`` names them for the table's retention policy.
+One writer at a time may change a table, while any number read it.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adfunnel.functions.times import to_text
 from adfunnel.schemas import FACT_COLUMNS, FACT_SCHEMA
 
-LOAD_COLUMN = "load"
-STORE_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField(LOAD_COLUMN, T.StringType(), True)])
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("lo", T.StringType(), True),
-        T.StructField("hi", T.StringType(), True),
-        T.StructField("state", T.StringType(), True),
-        T.StructField("logged_at", T.StringType(), True),
-    ]
-)
+RUN_COLUMN = "run"
+STORE_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField(RUN_COLUMN, T.StringType(), True)])
+FIRST_GENERATION, NO_MARK = "0", "0"
+LOADS = ("load", "again")
+COMPACTED, BATCH, REPAIR = "compacted", "batch", "repair"
+MARK_FORMAT, BEGAN_FORMAT = "%Y%m%d%H%M%S", "%Y%m%d%H%M%S%f"
+LOAD_TIMES = "updated_at timestamp, ran_at timestamp"
 
 
-SWITCH_SCHEMA = "version string, at string"
-REPAIR_SCHEMA = "run string, load string, at string"  # a finished repair, or a rerun load
+class Run(NamedTuple):
+    """One write. Runs take effect in the order in which they ``began``."""
 
+    began: str
+    kind: str
+    lo: str
+    hi: str
+    name: str
 
-def now_text() -> str:
-    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+    @property
+    def window(self) -> tuple[_dt.datetime, _dt.datetime]:
+        return from_mark(self.lo), from_mark(self.hi)
 
+    @property
+    def began_text(self) -> str:
+        return _dt.datetime.strptime(self.began, BEGAN_FORMAT).isoformat(" ")
 
-def load_id(mark: _dt.datetime) -> str:
-    return mark.strftime("%Y%m%d%H%M%S")
 
+class History(NamedTuple):
+    """What happened in a generation: finished runs, and those that were started and not finished since."""
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    generation: str
+    done: list[Run]
+    open: list[Run]
 
 
-def current(spark: SparkSession, root: str) -> str:
-    """Folder of the store's current version: ``root`` itself until a rebuild replaced it."""
-    if not _fs_exists(spark, f"{root}/_versions/switches"):
-        return root
-    r = spark.read.schema(SWITCH_SCHEMA).json(f"{root}/_versions/switches").agg(F.max_by("version", "at")).first()
-    return f"{root}/_versions/{r[0]}" if r[0] else root
+def now() -> _dt.datetime:
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
-def read_fact_store(spark: SparkSession, root: str) -> DataFrame:
-    """The fact table's fifteen columns; empty when nothing was written yet."""
-    root = current(spark, root)
-    if not _fs_exists(spark, root):
-        return spark.createDataFrame([], FACT_SCHEMA)
-    df = spark.read.schema(STORE_SCHEMA).option("basePath", root).parquet(root)
-    repaired = repaired_rows(spark, root, "facts", STORE_SCHEMA)
-    return (df.unionByName(repaired) if repaired else df).select(*FACT_COLUMNS)
+def to_mark(t: _dt.datetime | None) -> str:
+    return t.strftime(MARK_FORMAT) if t else NO_MARK
 
 
-def repaired_rows(spark: SparkSession, root: str, part: str, schema: T.StructType | str) -> DataFrame | None:
-    """What finished repairs wrote as ``part``, without loads that were rerun since; None without repairs.
+def from_mark(mark: str) -> _dt.datetime | None:
+    return None if mark == NO_MARK else _dt.datetime.strptime(mark, MARK_FORMAT)
 
-    ``root`` is the folder of the store's current version.
-    """
-    if not _fs_exists(spark, f"{root}/_repairs/log"):
-        return None
-    records = spark.read.schema(REPAIR_SCHEMA).json(f"{root}/_repairs/log")
-    runs = records.where("run is not null").select("run", "at").collect()
-    if not runs:
-        return None
-    reruns = records.where("run is null").groupBy("load").agg(F.max("at").alias("rerun_at"))
-    rows = None
-    for r in runs:
-        one = spark.read.schema(schema).parquet(f"{root}/_repairs/{r.run}/{part}").withColumn("_at", F.lit(r.at))
-        rows = one if rows is None else rows.unionByName(one)
-    kept = rows.join(reruns, LOAD_COLUMN, "left").where("rerun_at is null or rerun_at < _at")
-    return kept.drop("rerun_at", "_at")
 
+def _path(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
-def rerun_times(spark: SparkSession, root: str) -> DataFrame:
-    """``load`` and ``rerun_at``, when its latest rerun began, for every load that was rerun."""
-    path = f"{current(spark, root)}/_repairs/log"
-    records = spark.read.schema(REPAIR_SCHEMA).json(path) if _fs_exists(spark, path) else spark.createDataFrame([], REPAIR_SCHEMA)
-    return records.where("run is null").groupBy("load").agg(F.to_timestamp(F.max("at")).alias("rerun_at"))
 
+def _names(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _path(spark, path)
+    return [n for s in fs.listStatus(p) if not (n := s.getPath().getName()).startswith(".")] if fs.exists(p) else []
 
-def log_repair(spark: SparkSession, root: str, run: str | None, load: str | None, at: str) -> None:
-    record = spark.createDataFrame([(run, load, at)], REPAIR_SCHEMA)
-    record.coalesce(1).write.mode("append").json(f"{current(spark, root)}/_repairs/log")
 
+def _record(spark: SparkSession, root: str, generation: str, run: Run, state: str) -> None:
+    fs, p = _path(spark, f"{root}/_runs/{generation}/{'.'.join(run)}.{state}")
+    fs.create(p, False).close()
 
-def log_rerun(spark: SparkSession, root: str, mark: _dt.datetime, began: str) -> None:
-    """Record that a load was computed anew from what the raw table held at ``began``."""
-    log_repair(spark, root, None, load_id(mark), began)
 
+def history(spark: SparkSession, root: str) -> History:
+    """The current generation. A later one counts once the run that it is named after has finished."""
+    for generation in [*sorted(_names(spark, f"{root}/_runs"), reverse=True), FIRST_GENERATION]:
+        files = [n.split(".") for n in _names(spark, f"{root}/_runs/{generation}")]
+        done = sorted(Run(*f[:-1]) for f in files if f[-1] == "done")
+        if generation == FIRST_GENERATION or any(r.began == generation for r in done):
+            finished = {(r.lo, r.hi): r.began for r in done}
+            started = sorted(Run(*f[:-1]) for f in files if f[-1] == "started")
+            left = {(r.lo, r.hi): r for r in started if finished.get((r.lo, r.hi), "") < r.began}
+            return History(generation, done, sorted(left.values(), key=lambda r: r.hi))
+    raise AssertionError("the first generation always counts")
 
-def newest_load_marks(spark: SparkSession, root: str, n: int = 1) -> list[str]:
-    """The ``n`` newest marks among the store's load folders, newest first, as whole-second text.
 
-    Every row of a load folder carries that folder's mark as ``updated_at``,
-    so the folder names give the newest ``updated_at`` values without reading
-    any data column: the scan lists files and reads footers only.
-    """
-    root = current(spark, root)
-    if not _fs_exists(spark, root):
-        return []
-    loads = spark.read.schema(STORE_SCHEMA).option("basePath", root).parquet(root).select(LOAD_COLUMN)
-    marks = loads.where(F.col(LOAD_COLUMN).rlike(r"^[0-9]{14}$")).distinct()
-    top = [r[0] for r in marks.orderBy(F.col(LOAD_COLUMN).desc()).limit(n).collect()]
-    return [_dt.datetime.strptime(m, "%Y%m%d%H%M%S").strftime("%Y-%m-%d %H:%M:%S") for m in top]
+def start(spark: SparkSession, root: str, kind: str, lo: _dt.datetime | None, hi: _dt.datetime | None, name: str = "facts") -> Run:
+    """Record a window before its rows are written, so that a stopped load is found and redone."""
+    run = Run(now().strftime(BEGAN_FORMAT), kind, to_mark(lo), to_mark(hi), name)
+    if kind in LOADS:
+        _record(spark, root, history(spark, root).generation, run, "started")
+    return run
 
 
-def newest_load_mark(spark: SparkSession, root: str) -> str | None:
-    """The newest mark among the store's load folders, or None for an empty store."""
-    top = newest_load_marks(spark, root, 1)
-    return top[0] if top else None
+def write_rows(facts: DataFrame, root: str, run: Run, max_records_per_file: int = 5_000_000) -> None:
+    """Write a run's rows, partitioned by ``dates``. They can't be seen before ``finish``."""
+    writer = facts.select(*FACT_COLUMNS).write.option("maxRecordsPerFile", max_records_per_file)
+    writer.partitionBy("dates").parquet(f"{root}/{RUN_COLUMN}={run.began}")
 
 
-def read_load(spark: SparkSession, root: str, mark: _dt.datetime) -> DataFrame:
-    """The rows one load wrote, found by its mark."""
-    path = f"{current(spark, root)}/{LOAD_COLUMN}={load_id(mark)}"
-    if not _fs_exists(spark, path):
-        return spark.createDataFrame([], FACT_SCHEMA)
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+def finish(spark: SparkSession, root: str, run: Run, replace_all: bool = False) -> None:
+    """Let a run take effect, beside the others or instead of the whole table."""
+    _record(spark, root, run.began if replace_all else history(spark, root).generation, run, "done")
 
 
-def write_load(facts: DataFrame, root: str, mark: _dt.datetime, mode: str = "overwrite") -> None:
-    """Write one load's rows into its own folder, partitioned by ``dates``.
+def live_runs(done: list[Run]) -> list[Run]:
+    """The runs with rows, without loads that were rerun."""
+    latest = {r.hi: r for r in done if r.kind in LOADS}
+    return [r for r in done if r.kind == "add" or latest.get(r.hi) == r]
 
-    ``overwrite`` replaces that load's earlier rows, which makes a retried
-    load idempotent; other loads' folders are untouched.
-    """
-    root = current(facts.sparkSession, root)
-    facts.select(*FACT_COLUMNS).write.mode(mode).partitionBy("dates").parquet(f"{root}/{LOAD_COLUMN}={load_id(mark)}")
 
+def read_runs(spark: SparkSession, root: str, runs: list[Run], done: list[Run]) -> DataFrame:
+    """The rows of ``runs`` that no later rerun among ``done`` has replaced."""
+    if not runs:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    rows = spark.read.schema(STORE_SCHEMA).option("basePath", root).parquet(*[f"{root}/{RUN_COLUMN}={r.began}" for r in runs])
+    reruns = {r.hi: r.began for r in done if r.kind == "again"}
+    if reruns:
+        # One short row for each rerun since the table was last compacted.
+        table = spark.createDataFrame(list(reruns.items()), "_mark string, _began string")
+        rows = rows.withColumn("_mark", F.date_format("updated_at", "yyyyMMddHHmmss")).join(table, "_mark", "left")
+        rows = rows.where(F.col("_began").isNull() | (F.col(RUN_COLUMN) >= F.col("_began")))
+    return rows.select(*FACT_COLUMNS)
 
-def replace_store(facts: DataFrame, root: str, lo: _dt.datetime, hi: _dt.datetime) -> None:
-    """Replace the whole store with one load's rows, the events in ``(lo, hi]``.
 
-    The new version is written beside the old one, with its own load log, and
-    takes effect by one small record at the end. A rebuild that stops before
-    leaves the store as it was. Earlier versions are kept.
-    """
-    spark, version = facts.sparkSession, uuid.uuid4().hex
-    write_load(facts, f"{root}/_versions/{version}", hi)
-    log_window(spark, f"{root}/_versions/{version}", lo, hi, "committed")
-    switch = spark.createDataFrame([(version, now_text())], SWITCH_SCHEMA)
-    switch.coalesce(1).write.mode("append").json(f"{root}/_versions/switches")
+def read_fact_store(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table's fifteen columns; empty when nothing was written yet."""
+    done = history(spark, root).done
+    return read_runs(spark, root, live_runs(done), done)
 
 
-def import_fact_rows(facts: DataFrame, root: str, max_records_per_file: int = 5_000_000) -> None:
-    """Add existing fact rows (for example a table written by another system) to the store,
-    each under the load its ``updated_at`` names.
+def read_load(spark: SparkSession, root: str, mark: _dt.datetime) -> DataFrame:
+    """The rows that the latest load with this mark wrote."""
+    done = history(spark, root).done
+    return read_runs(spark, root, [r for r in live_runs(done) if r.kind in LOADS and r.hi == to_mark(mark)], [])
 
-    Rows are spread by (load, date) so that every folder is written by one
-    task and the folders are written in parallel.
-    """
-    rows = facts.select(*FACT_COLUMNS).withColumn(LOAD_COLUMN, F.date_format("updated_at", "yyyyMMddHHmmss"))
-    (
-        rows.repartition(LOAD_COLUMN, "dates")
-        .write.mode("append")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(LOAD_COLUMN, "dates")
-        .parquet(current(facts.sparkSession, root))
-    )
+
+def newest_mark(spark: SparkSession, root: str) -> _dt.datetime | None:
+    """The newest mark of all loads, also of those that found no rows."""
+    return from_mark(max((r.hi for r in history(spark, root).done), default=NO_MARK))
 
 
-def log_window(spark: SparkSession, root: str, lo: _dt.datetime, hi: _dt.datetime, state: str) -> None:
-    """Append one record to the load log: a window and its state ('started' or 'committed')."""
-    rec = spark.createDataFrame([(to_text(lo), to_text(hi), state, now_text())], LOG_SCHEMA)
-    rec.coalesce(1).write.mode("append").json(f"{current(spark, root)}/_loads")
+def newest_marks(spark: SparkSession, root: str, before: _dt.datetime | None = None) -> list[_dt.datetime]:
+    """The two newest marks, newest first; with ``before``, of those smaller than it."""
+    done = history(spark, root).done
+    column = read_runs(spark, root, [r for r in live_runs(done) if r.kind == "add"], done).select(F.date_format("updated_at", "yyyyMMddHHmmss").alias("mark"))
+    older = lambda marks: sorted({m for m in marks if m and m != NO_MARK and (before is None or m < to_mark(before))}, reverse=True)[:2]
+    stored = column.where(F.col("mark") < to_mark(before)) if before else column
+    found = [r.mark for r in stored.distinct().orderBy(F.desc("mark")).limit(2).collect()]
+    return [from_mark(m) for m in older([*found, *(r.hi for r in done if r.kind != "add")])]
 
 
-def read_log(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{current(spark, root)}/_loads"
-    if not _fs_exists(spark, path):
-        return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).json(path)
+def replace_store(facts: DataFrame, root: str, lo: _dt.datetime, hi: _dt.datetime) -> None:
+    """Replace the whole table with one load's rows, the events in ``(lo, hi]``. Until the end the old table is read."""
+    spark = facts.sparkSession
+    run = Run(now().strftime(BEGAN_FORMAT), "load", to_mark(lo), to_mark(hi), "rebuild")
+    write_rows(facts, root, run)
+    finish(spark, root, run, replace_all=True)
 
 
-def pending_windows(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """Every window whose latest record says started, oldest first.
+def import_fact_rows(facts: DataFrame, root: str) -> None:
+    """Add fact rows that another system wrote. Each belongs to the load that its ``updated_at`` names."""
+    spark = facts.sparkSession
+    newest = facts.agg(F.date_format(F.max("updated_at"), "yyyyMMddHHmmss")).first()[0]
+    run = start(spark, root, "add", None, from_mark(newest or NO_MARK), "import")
+    write_rows(facts.hint("rebalance", F.col("dates")), root, run)
+    finish(spark, root, run)
 
-    A load that stopped half-way leaves its window open, and so does a rerun of
-    a window that had been committed before.
-    """
-    latest = read_log(spark, root).groupBy("lo", "hi").agg(F.max_by("state", "logged_at").alias("state"))
-    return [(r.lo, r.hi) for r in latest.where("state = 'started'").orderBy("hi").collect()]
+
+def continue_from(spark: SparkSession, root: str, mark: _dt.datetime) -> None:
+    """Begin a table whose loads go on after ``mark``, while earlier rows stay where they are."""
+    finish(spark, root, start(spark, root, "mark", None, mark))
 
 
-def committed_mark(spark: SparkSession, root: str) -> str | None:
-    """The newest committed window end: the sink mark even when that load wrote no rows."""
-    log = read_log(spark, root).where(F.col("state") == "committed")
-    r = log.agg(F.max("hi")).first()
-    return r[0] if r else None
+def load_times(spark: SparkSession, root: str) -> DataFrame:
+    """``updated_at`` of every load and ``ran_at``: events that landed until then are counted.
+
+    A load of another system is taken to have run at its mark, to the end of that second.
+    """
+    past = history(spark, root)
+    own = [(str(r.window[1]), r.began_text) for r in past.done if r.kind in LOADS]
+    times = spark.createDataFrame(own, "mark string, began string").select(F.to_timestamp("mark"), F.to_timestamp("began"))
+    if _names(spark, f"{root}/_load_times/{past.generation}"):
+        # Runs since then are later, and so is the time of a load that was rerun.
+        times = times.union(spark.read.schema(LOAD_TIMES).parquet(f"{root}/_load_times/{past.generation}"))
+    marks = read_fact_store(spark, root).where("updated_at is not null").select("updated_at", F.lit(None).cast("timestamp").alias("ran_at"))
+    times = marks.distinct().union(times).groupBy("updated_at").agg(F.max("ran_at").alias("ran_at"))
+    repaired = max((r.began_text for r in past.done if r.name == REPAIR), default=None)
+    ran = F.coalesce("ran_at", F.col("updated_at") + F.expr("interval 999999 microseconds"))
+    return times.select("updated_at", (F.greatest(ran, F.to_timestamp(F.lit(repaired))) if repaired else ran).alias("ran_at"))
+
+
+def compact(spark: SparkSession, root: str, everything: bool = False) -> bool:
+    """Rewrite the rows of small runs in few files; True if there was anything to do.
+
+    Runs that were compacted before, and reruns of their loads, stay as they are, so
+    the work grows with what was added. ``everything`` rewrites these as well. Rows
+    and marks stay the same, and every load can still be rerun. If it stops midway,
+    the table is read as before.
+    """
+    past = history(spark, root)
+    live = live_runs(past.done)
+    kept = [] if everything else [r for r in live if r.name == COMPACTED or r.kind == "again"]
+    merged = [r for r in live if r not in kept]
+    if len(merged) < 2:
+        return False
+    newest = max(r.hi for r in past.done)
+    run = Run(now().strftime(BEGAN_FORMAT), "add", NO_MARK, newest, COMPACTED)
+    write_rows(read_runs(spark, root, merged, past.done).hint("rebalance", F.col("dates")), root, run)
+    load_times(spark, root).write.parquet(f"{root}/_load_times/{run.began}")
+    if history(spark, root) != past:
+        raise RuntimeError("the fact table changed while it was compacted; it stays as it was")
+    # A stream may repeat its last batch, which must still be known.
+    batches = [r._replace(kind="mark") for r in merged if r.name.startswith(BATCH)][-1:]
+    for r in [*kept, *batches]:
+        _record(spark, root, run.began, r, "done")
+    for r in past.open:
+        _record(spark, root, run.began, r, "started")
+    finish(spark, root, run, replace_all=True)
+    return True
+
+
+def replaced_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders that no reader needs since the table was last compacted or rebuilt."""
+    past = history(spark, root)
+    used = {r.began for r in past.done}
+    runs = (n.removeprefix(f"{RUN_COLUMN}=") for n in _names(spark, root) if n.startswith(f"{RUN_COLUMN}="))
+    return [f"{root}/{RUN_COLUMN}={r}" for r in runs if r < past.generation and r not in used]

@@ -3,8 +3,8 @@
 Progress is the stream's position (files already read), not a time mark,
 so late events count. Each micro-batch becomes one load: its valid events
 are aggregated as in a batch load and stamped with the batch's newest event
-time, then written to the fact store under the batch id. A replayed batch
-overwrites its own folder, so each batch is written once.
+time, then added to the fact store under the batch id. A replayed batch is
+recognised by it, so each batch is added once.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adfunnel.functions.times import format_time, from_text
 from adfunnel.operators import clean, facts, metrics
-from adfunnel.schemas import DEFAULT_SOURCE_LABEL, EVENT_TYPES, FACT_COLUMNS
+from adfunnel.schemas import DEFAULT_SOURCE_LABEL, EVENT_TYPES
+from adfunnel.sources import fact_store
 from adfunnel.streaming.common import ONCE, finish, with_trigger
 
 
@@ -43,8 +44,12 @@ def _persisted(batch: DataFrame) -> DataFrame:
 
 
 def write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
-    """Write a micro-batch's fact rows under its batch id, partitioned by ``dates``."""
-    rows.select(*FACT_COLUMNS).write.mode("overwrite").partitionBy("dates").parquet(f"{root}/load=batch-{batch_id:012d}")
+    """Add a micro-batch's fact rows to the fact table, unless an earlier attempt has done so."""
+    spark, name = rows.sparkSession, f"{fact_store.BATCH}-{batch_id:012d}"
+    if all(r.name != name for r in fact_store.history(spark, root).done):
+        run = fact_store.start(spark, root, "add", None, None, name)
+        fact_store.write_rows(rows, root, run)
+        fact_store.finish(spark, root, run)
 
 
 def start_continuous_facts(

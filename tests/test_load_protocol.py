@@ -90,9 +90,10 @@ def test_crash_mid_write_is_redone_not_doubled(spark, tmp_path):
     root = str(tmp_path / "facts")
     tracking, job = _events(spark, DAY), _job(spark)
     lo, hi = dt.datetime(1970, 1, 1, 23, 59, 59), marks.fetch_source_mark(tracking)
-    # A crashed attempt: window logged, half the rows written, never committed.
-    fact_store.log_window(spark, root, lo, hi, "started")
-    fact_store.write_load(load_facts(tracking, job, lo, hi).limit(1), root, hi)
+    # A crashed attempt: window recorded, half the rows written, never finished.
+    run = fact_store.start(spark, root, "load", lo, hi)
+    fact_store.write_rows(load_facts(tracking, job, lo, hi).limit(1), root, run)
+    assert fact_store.read_fact_store(spark, root).count() == 0
     r = load.run_load(spark, tracking, job, root)
     assert r.redone and not r.loaded
     clean = str(tmp_path / "clean")
@@ -177,8 +178,8 @@ def test_rerun_stopped_half_way_is_redone(spark, tmp_path):
     load.run_load(spark, tracking, job, root)
     whole = _totals(fact_store.read_fact_store(spark, root))
     for lo, hi in zip(ends, ends[1:]):
-        fact_store.log_window(spark, root, lo, hi, "started")
-        fact_store.write_load(load_facts(tracking, job, lo, hi).limit(0), root, hi)
+        run = fact_store.start(spark, root, "again", lo, hi)
+        fact_store.write_rows(load_facts(tracking, job, lo, hi).limit(0), root, run)
     assert load.run_load(spark, tracking, job, root)
     assert _totals(fact_store.read_fact_store(spark, root)) == whole
 
@@ -190,7 +191,7 @@ def test_rebuild_stopped_half_way_leaves_the_store_as_it_was(spark, tmp_path, mo
     whole = sorted(spark_rows(fact_store.read_fact_store(spark, root)), key=repr)
     lo, hi = dt.datetime(1970, 1, 1, 23, 59, 59), marks.fetch_source_mark(tracking)
     with monkeypatch.context() as m:
-        m.setattr(fact_store, "log_window", lambda *a: 1 / 0)  # stops after the rows are written
+        m.setattr(fact_store, "finish", lambda *a, **k: 1 / 0)  # stops after the rows are written
         with pytest.raises(ZeroDivisionError):
             fact_store.replace_store(load_facts(tracking, job, lo, hi).limit(1), root, lo, hi)
     assert not load.run_load(spark, tracking, job, root).loaded
