@@ -73,3 +73,9 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     return spark.read.schema(CSV_LINE_SCHEMA).parquet(table_path(tables_dir, "tracking_csv_lines"))
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Any other table, with the types that its files declare."""
+    ensure_utc(spark)
+    return spark.read.parquet(table_path(tables_dir, name))
