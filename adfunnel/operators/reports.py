@@ -182,3 +182,21 @@ def fact_table_quality_check(facts: DataFrame) -> DataFrame:
     return totals.unpivot([], QUALITY_RULES, "rule", "violations").select(
         "rule", F.col("violations").cast("bigint").alias("violations")
     )
+
+
+def funnel_cube(facts: DataFrame) -> DataFrame:
+    """Daily totals at every level of publisher, campaign and group.
+
+    ``level`` names the keys that a row is about; the others are null. Facts that lack
+    a key are a group of their own. The rows are first summed at the finest level,
+    so only these sums are multiplied by eight.
+    """
+    keys = {"publisher": "publisher_id", "campaign": "campaign_id", "group": "group_id"}
+    measures = ["clicks", "conversion", "qualified_application", "disqualified_application"]
+    finest = facts.groupBy("dates", *keys.values()).agg(*_sums(), _spend())
+    chosen = [[c for i, c in enumerate(keys.values()) if levels >> i & 1] for levels in range(8)]
+    named = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(name)) for name, c in keys.items()])
+    cube = finest.groupingSets([["dates", *some] for some in chosen], "dates", *keys.values())
+    cube = cube.agg(named.alias("level"), *[F.sum(c).alias(c) for c in (*measures, "spend")])
+    level = F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level")
+    return cube.select("dates", level, *keys.values(), *measures, "spend")

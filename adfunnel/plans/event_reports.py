@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adfunnel.operators import billing, sessions
+from adfunnel.operators import billing, budgets, sessions, visitors
 from adfunnel.sources.tables import read_tracking, scan_tracking, table_path
 
 
@@ -16,3 +16,18 @@ def events_per_visitor_funnel(spark: SparkSession, tables_dir: str, pause_second
 def company_billing_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly click charges of every company and job."""
     return billing.company_billing_statement(read_tracking(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "job_owners")))
+
+
+def campaign_budget_pacing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The click with which each campaign's monthly spend passed an equal share of all spend."""
+    return budgets.campaign_budget_pacing(read_tracking(spark, tables_dir))
+
+
+def last_click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The click that earned each application."""
+    return visitors.last_click_attribution(scan_tracking(spark, table_path(tables_dir, "visitor_events")))
+
+
+def application_delay_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after a first click applications come, per publisher."""
+    return visitors.application_delay_curve(scan_tracking(spark, table_path(tables_dir, "visitor_events")))

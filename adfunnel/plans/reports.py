@@ -55,3 +55,8 @@ def fact_table_quality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publisher_hourly_anomalies(spark: SparkSession, tables_dir: str, days: int = 7, spreads: float = 3.0) -> DataFrame:
     """Hours with unusual clicks or spend of a publisher, for fraud and outage alerts."""
     return anomalies.publisher_hourly_anomalies(read_facts(spark, tables_dir), days, spreads)
+
+
+def funnel_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily totals at every level of publisher, campaign and group."""
+    return reports.funnel_cube(read_facts(spark, tables_dir))

@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adfunnel.schemas import FACT_COLUMNS, FACT_SCHEMA
+from adfunnel.sources import files
 
 RUN_COLUMN = "run"
 STORE_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField(RUN_COLUMN, T.StringType(), True)])
 FIRST_GENERATION, NO_MARK = "0", "0"
 LOADS = ("load", "again")
-COMPACTED, BATCH, REPAIR = "compacted", "batch", "repair"
+COMPACTED, REBUILT, BATCH, REPAIR = "compacted", "rebuilt", "batch", "repair"
 MARK_FORMAT, BEGAN_FORMAT = "%Y%m%d%H%M%S", "%Y%m%d%H%M%S%f"
 LOAD_TIMES = "updated_at timestamp, ran_at timestamp"
 
@@ -75,29 +76,21 @@ def from_mark(mark: str) -> _dt.datetime | None:
     return None if mark == NO_MARK else _dt.datetime.strptime(mark, MARK_FORMAT)
 
 
-def _path(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _path(spark, path)
-    return [n for s in fs.listStatus(p) if not (n := s.getPath().getName()).startswith(".")] if fs.exists(p) else []
+def _record(spark: SparkSession, root: str, generation: str, run: Run, state: str) -> None:
+    files.touch(spark, f"{root}/_runs/{generation}/{'.'.join(run)}.{state}")
 
 
-def _record(spark: SparkSession, root: str, generation: str, run: Run, state: str) -> None:
-    fs, p = _path(spark, f"{root}/_runs/{generation}/{'.'.join(run)}.{state}")
-    fs.create(p, False).close()
+def _recorded(spark: SparkSession, root: str, generation: str, state: str) -> list[Run]:
+    return sorted(Run(*n.split(".")[:-1]) for n in files.names(spark, f"{root}/_runs/{generation}") if n.endswith(f".{state}"))
 
 
 def history(spark: SparkSession, root: str) -> History:
     """The current generation. A later one counts once the run that it is named after has finished."""
-    for generation in [*sorted(_names(spark, f"{root}/_runs"), reverse=True), FIRST_GENERATION]:
-        files = [n.split(".") for n in _names(spark, f"{root}/_runs/{generation}")]
-        done = sorted(Run(*f[:-1]) for f in files if f[-1] == "done")
+    for generation in [*sorted(files.names(spark, f"{root}/_runs"), reverse=True), FIRST_GENERATION]:
+        done = _recorded(spark, root, generation, "done")
         if generation == FIRST_GENERATION or any(r.began == generation for r in done):
             finished = {(r.lo, r.hi): r.began for r in done}
-            started = sorted(Run(*f[:-1]) for f in files if f[-1] == "started")
+            started = _recorded(spark, root, generation, "started")
             left = {(r.lo, r.hi): r for r in started if finished.get((r.lo, r.hi), "") < r.began}
             return History(generation, done, sorted(left.values(), key=lambda r: r.hi))
     raise AssertionError("the first generation always counts")
@@ -172,7 +165,7 @@ def newest_marks(spark: SparkSession, root: str, before: _dt.datetime | None = N
 def replace_store(facts: DataFrame, root: str, lo: _dt.datetime, hi: _dt.datetime) -> None:
     """Replace the whole table with one load's rows, the events in ``(lo, hi]``. Until the end the old table is read."""
     spark = facts.sparkSession
-    run = Run(now().strftime(BEGAN_FORMAT), "load", to_mark(lo), to_mark(hi), "rebuild")
+    run = Run(now().strftime(BEGAN_FORMAT), "load", to_mark(lo), to_mark(hi), REBUILT)
     write_rows(facts, root, run)
     finish(spark, root, run, replace_all=True)
 
@@ -199,7 +192,7 @@ def load_times(spark: SparkSession, root: str) -> DataFrame:
     past = history(spark, root)
     own = [(str(r.window[1]), r.began_text) for r in past.done if r.kind in LOADS]
     times = spark.createDataFrame(own, "mark string, began string").select(F.to_timestamp("mark"), F.to_timestamp("began"))
-    if _names(spark, f"{root}/_load_times/{past.generation}"):
+    if files.names(spark, f"{root}/_load_times/{past.generation}"):
         # Runs since then are later, and so is the time of a load that was rerun.
         times = times.union(spark.read.schema(LOAD_TIMES).parquet(f"{root}/_load_times/{past.generation}"))
     marks = read_fact_store(spark, root).where("updated_at is not null").select("updated_at", F.lit(None).cast("timestamp").alias("ran_at"))
@@ -243,5 +236,19 @@ def replaced_folders(spark: SparkSession, root: str) -> list[str]:
     """Folders that no reader needs since the table was last compacted or rebuilt."""
     past = history(spark, root)
     used = {r.began for r in past.done}
-    runs = (n.removeprefix(f"{RUN_COLUMN}=") for n in _names(spark, root) if n.startswith(f"{RUN_COLUMN}="))
+    runs = (n.removeprefix(f"{RUN_COLUMN}=") for n in files.names(spark, root) if n.startswith(f"{RUN_COLUMN}="))
     return [f"{root}/{RUN_COLUMN}={r}" for r in runs if r < past.generation and r not in used]
+
+
+def changes_since(spark: SparkSession, root: str, position: str) -> list[tuple[Run, list[Run], list[Run]]]:
+    """The runs that began after ``position`` and changed rows, with the runs whose rows each replaced and all before it."""
+    found: dict[Run, tuple[list[Run], list[Run]]] = {}
+    before: list[Run] = []
+    for generation in sorted(files.names(spark, f"{root}/_runs")):
+        done = _recorded(spark, root, generation, "done")
+        for i, run in enumerate(done):
+            if run.began > position and run.kind != "mark" and run.name != COMPACTED and run not in found:
+                past = before if run.name == REBUILT else done[:i]
+                found[run] = live_runs(past) if run.name == REBUILT or run.kind == "again" else [], past
+        before = done
+    return [(run, *past) for run, past in sorted(found.items())]

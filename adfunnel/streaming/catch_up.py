@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adfunnel.functions.ids import uuid_time
 from adfunnel.operators import messages
 from adfunnel.schemas import MESSAGE_FIELDS, MESSAGE_SCHEMA, TRACKING_SCHEMA
-from adfunnel.sources.topic import exists, remove
+from adfunnel.sources.files import exists, remove
 from adfunnel.streaming.common import ONCE, finish, with_trigger
 
 POSITIONS = "partition int, next_offset long, committed_at timestamp"
