@@ -2,16 +2,18 @@
 
 A text is taken as the set of its sentences, long ones cut into runs of words,
 each by its 64-bit digest. The text itself says where to cut, so an edit changes
-only the few pieces around it, also in a text of one paragraph. The fingerprint is an invertible Bloom lookup table: each
-digest is added to three cells, which hold a count, the digests and their
-checksums, both combined by exclusive or. Subtracting the cells of two versions
-leaves only the digests that differ. Cells that hold a single one reveal it;
-taking it out of its other cells reveals more, until none is left. If the rest
-cannot be taken apart, larger tables are tried.
+only the few pieces around it, also in a text of one paragraph. The fingerprint is
+an invertible Bloom lookup table: each digest is added to three cells, which hold a
+count, the digests and their checksums, both combined by exclusive or. Subtracting
+the cells of two versions leaves only the digests that differ. Cells that hold a
+single one reveal it; taking it out of its other cells reveals more, until none is
+left. If the rest cannot be taken apart, larger tables are tried, and after the
+largest the digests themselves are compared.
 
 Large sets are split by digest into segments of about ``PER_SEGMENT`` each, so
-the work grows with the text and not with its square. An absent text counts as
-empty; two texts without pieces are alike.
+the work grows with the text and not with its square. Each table is built once and
+serves all comparisons; only beside a text of more segments is it made anew. An
+absent text counts as empty; two texts without pieces are alike.
 
 Everything runs as built-in expressions inside Spark.
 """
@@ -24,13 +26,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ENDS = ".!?。！？"  # of sentences
-# Beyond 48 characters a piece ends with the word. Where no word ends in 48 more, common characters of
+# Beyond 96 characters a piece ends with the word. Where no word ends in 48 more, common characters of
 # scripts without blanks, and of codes, end it.
-PIECE = rf"[^\n{ENDS}]{{1,48}}+[^\s{ENDS}]{{0,48}}+[^\s{ENDS}aA0一-俿のกา]{{0,416}}+[^\n{ENDS}]?[{ENDS}]*+|[{ENDS}]++"
+PIECE = rf"[^\n{ENDS}]{{1,96}}+[^\s{ENDS}]{{0,48}}+[^\s{ENDS}aA0一-俿のกา]{{0,416}}+[^\n{ENDS}]?[{ENDS}]*+|[{ENDS}]++"
 PER_SEGMENT = 8
 SIZES = (8, 16, 32, 64, 128, 256, 512)  # cells in each of the three parts of a table
 ROUNDS = 12
-BUCKET = 200  # documents that are put in order together
+BUCKET, RANGES = 200, 1_024  # documents that are put in order together, and ranges of ids with as many documents each
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -68,6 +70,10 @@ def cell(n: Column, keys: Column, checks: Column) -> Column:
     return F.struct(n.cast("int").alias("n"), keys.alias("keys"), checks.alias("checks"))
 
 
+def entry(key: Column) -> Column:
+    return cell(F.lit(1), key, F.hash(key))
+
+
 def less(a: Column, b: Column) -> Column:
     return cell(a["n"] - b["n"], a["keys"].bitwiseXOR(b["keys"]), a["checks"].bitwiseXOR(b["checks"]))
 
@@ -83,8 +89,7 @@ def spread(items: Column, key: Callable[[Column], Column], size: int) -> Column:
 
 
 def table(keys: Column, size: int) -> Column:
-    empty = cell(F.lit(0), F.lit(0).cast("long"), F.lit(0).cast("long"))
-    entry = lambda k: cell(F.lit(1), k, F.xxhash64(k))
+    empty = cell(F.lit(0), F.lit(0).cast("long"), F.lit(0))
     more = lambda a, b: cell(a["n"] + b["n"], a["keys"].bitwiseXOR(b["keys"]), a["checks"].bitwiseXOR(b["checks"]))
     fill = lambda found, i: F.aggregate(F.filter(found, lambda x: F.array_contains(x["at"], i)), empty, lambda c, x: more(c, x["item"]))
     cells = lambda found: F.transform(F.sequence(F.lit(0), F.lit(3 * size - 1)), lambda i: fill(found, i))
@@ -94,53 +99,83 @@ def table(keys: Column, size: int) -> Column:
 def peeled(cells: Column, size: int) -> Column:
     """Number of digests in a table that is the difference of two, or null if it can't be taken apart."""
 
-    def step(state: Column, _: Column) -> Column:
-        alone = F.array_distinct(F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["checks"] == F.xxhash64(c["keys"]))))
+    def state(cells: Column, n: Column, over: bool) -> Column:
+        return F.struct(cells.alias("cells"), n.alias("n"), F.lit(over).alias("over"))
+
+    def step(s: Column, _: Column) -> Column:
+        alone = F.array_distinct(F.filter(s["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["checks"] == F.hash(c["keys"]))))
         rest = lambda found, c, i: F.aggregate(F.filter(found, lambda x: F.array_contains(x["at"], i)), c, lambda a, x: less(a, x["item"]))
-        take = lambda found: let(spread(found, lambda x: x["keys"], size), lambda s: F.transform(state["cells"], lambda c, i: rest(s, c, i)))
-        return let(alone, lambda found: F.when(F.size(found) == 0, state).otherwise(F.struct(take(found).alias("cells"), (state["n"] + F.size(found)).alias("n"))))
+        take = lambda found: let(spread(found, lambda x: x["keys"], size), lambda at: F.transform(s["cells"], lambda c, i: rest(at, c, i)))
+        further = lambda found: F.when(F.size(found) == 0, state(s["cells"], s["n"], True)).otherwise(state(take(found), s["n"] + F.size(found), False))
+        return F.when(s["over"], s).otherwise(let(alone, further))
 
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("n"))
     left = lambda s: F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["keys"] != 0))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda s: F.when(~left(s), s["n"]))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), state(cells, F.lit(0), False), step, lambda s: F.when(~left(s), s["n"]))
 
 
 def differing(a: Column, b: Column) -> Column:
-    """How many digests are in one of two small sets only. If no table will do, all count."""
-    attempts = [peeled(F.zip_with(table(a, size), table(b, size), less), size) for size in SIZES]
-    return F.coalesce(*attempts, F.size(a) + F.size(b))
+    """How many digests are in one of two segments only: found from their tables, or else from larger ones."""
+    attempts = [peeled(F.zip_with(table(a["keys"], size), table(b["keys"], size), less), size) for size in SIZES[1:]]
+    exactly = F.size(F.array_except(a["keys"], b["keys"])) + F.size(F.array_except(b["keys"], a["keys"]))
+    return F.coalesce(peeled(F.zip_with(a["cells"], b["cells"], less), SIZES[0]), *attempts, exactly)
+
+
+def sketch(keys: Column, number: Column | None = None) -> Column:
+    """The digests and the smallest table of each segment."""
+    parts = split(keys, segments(F.size(keys)) if number is None else number)
+    return F.transform(parts, lambda own: F.struct(own.alias("keys"), table(own, SIZES[0]).alias("cells")))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of all digests of two sets that both have, found from their tables."""
-    number = segments(F.greatest(F.size(a), F.size(b)))
-    parts = F.zip_with(split(a, number), split(b, number), differing)
-    both = F.size(a) + F.size(b)
-    return let(F.aggregate(parts, F.lit(0), lambda total, d: total + d), lambda d: F.when(both == 0, 1.0).otherwise((both - d) / (both + d)))
+    """Share of all digests of two texts that both have, found from their sketches."""
+    number = F.greatest(F.size(a), F.size(b))
+    fine = lambda own: F.when(F.size(own) == number, own).otherwise(sketch(F.flatten(own["keys"]), number.cast("long")))
+    total = lambda own: F.aggregate(own["keys"], F.lit(0), lambda n, keys: n + F.size(keys))
+    different = F.aggregate(F.zip_with(fine(a), fine(b), differing), F.lit(0), lambda n, d: n + d)
+    share = lambda x: F.when(x["both"] == 0, 1.0).otherwise((x["both"] - x["d"]) / (x["both"] + x["d"]))
+    return let(F.struct((total(a) + total(b)).alias("both"), different.alias("d")), share)
+
+
+def fingerprint(sketch: Column) -> Column:
+    """The tables of a sketch as text: count, digests and checksums of every filled cell."""
+    number = lambda x: F.lower(F.hex(x))
+    shown = lambda c: F.when(c["n"] == 0, "-").otherwise(F.concat_ws(":", c["n"].cast("string"), number(c["keys"]), number(c["checks"].bitwiseAND(F.lit(2**32 - 1)))))
+    return F.array_join(F.transform(sketch, lambda part: F.array_join(F.transform(part["cells"], shown), " ")), "\n")
 
 
-def fingerprint(keys: Column) -> Column:
-    """The smallest table of each segment as text: count and digests of every filled cell."""
-    shown = lambda c: F.when(c["n"] == 0, "-").otherwise(F.concat(c["n"].cast("string"), F.lit(":"), F.lower(F.hex(c["keys"]))))
-    part = lambda own: F.array_join(F.transform(table(own, SIZES[0]), shown), " ")
-    return F.array_join(F.transform(split(keys, segments(F.size(keys))), part), "\n")
+def range_of(ids: Column, bounds: list[float]) -> Column:
+    """How many of the ``bounds`` are not above an id, by binary search."""
+    steps = F.lit([2**i for i in reversed(range(len(bounds).bit_length()))])
+    inside = lambda at, s: F.coalesce(F.get(F.lit(bounds), at + s - 1) <= ids, F.lit(False))
+    return F.aggregate(steps, F.lit(0), lambda at, s: F.when(inside(at, s), at + s).otherwise(at))
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``next``, the text of the next larger ``doc_id``; the first follows the last.
 
-    Documents are ordered in buckets of about ``BUCKET``. Only the first of each
-    bucket is ordered among all. A null ``doc_id`` comes first; equal ones follow by text.
+    Ids are cut into ``RANGES`` with about as many documents each, and these into
+    buckets. Documents are ordered in their bucket, the first ones of the buckets
+    in their range, and the first ones of the ranges among all. A null ``doc_id``
+    comes first; equal ones follow by text.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     n = docs.count()
-    low, high = docs.approxQuantile("doc_id", [0.25, 0.75], 0.01) or (0, 0) if n else (0, 0)
-    width = max(1, round((high - low) * 2 * BUCKET / max(1, n)))
-    docs = docs.withColumn("bucket", F.coalesce(F.floor(F.col("doc_id") / width), F.lit(-(2**62))))
+    bounds = sorted(set(docs.approxQuantile("doc_id", [i / RANGES for i in range(RANGES + 1)], 0.25 / RANGES))) if n else []
+    bounds = bounds or [0.0]
+    place = F.coalesce(range_of(F.col("doc_id"), bounds), F.lit(-1))
+    low, high = (F.get(F.lit(bounds), F.greatest(F.col("range") + i, F.lit(0))) for i in (-1, 0))
+    buckets = n // (len(bounds) * BUCKET) + 1
+    inner = F.coalesce(F.floor((F.col("doc_id") - low) / (high - low) * buckets), F.lit(0))
+    docs = docs.withColumn("range", place).withColumn("bucket", F.when(F.col("range") > 0, inner).otherwise(0))
     order = [F.col("doc_id").asc_nulls_first(), F.col("text")]
-    heads = docs.groupBy("bucket").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(-(2**63))), "text"))["text"].alias("head"))
-    # One row for each bucket, without its text.
-    follows = heads.select("bucket", F.coalesce(F.lead("bucket").over(Window.orderBy("bucket")), F.min("bucket").over(Window.partitionBy(F.lit(0)))).alias("after"))
-    heads = follows.join(heads.withColumnRenamed("bucket", "after"), "after").select("bucket", "head")
-    within_bucket = docs.withColumn("next", F.lead("text").over(Window.partitionBy("bucket").orderBy(*order)))
-    return within_bucket.join(heads, "bucket").select("doc_id", "text", F.coalesce("next", "head").alias("next"))
+    following = docs.withColumn("next", F.lead("text").over(Window.partitionBy("range", "bucket").orderBy(*order)))
+
+    first = lambda rows, *by: rows.groupBy(*by).agg(F.min(F.struct(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), "text")).alias("first")).select(*by, "first.*")
+    heads = first(docs, "range", "bucket")
+    ranges = first(heads, "range")  # RANGES rows and two more at most
+    all_ranges = Window.partitionBy(F.lit(0)).orderBy("range")
+    start = F.first("text").over(all_ranges)
+    ranges = ranges.select("range", F.coalesce(F.lead("text").over(all_ranges), start).alias("after"))
+    heads = heads.withColumn("next_head", F.lead("text").over(Window.partitionBy("range").orderBy("bucket"))).join(F.broadcast(ranges), "range")
+    heads = heads.select("range", "bucket", F.coalesce("next_head", "after").alias("head"))
+    return following.join(heads, ["range", "bucket"]).select("doc_id", "text", F.coalesce("next", "head").alias("next"))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from adfunnel.llm import bpe_codec, components, decontamination, fingerprints, jaccard_join, language_id, line_dedup, pii, quality, token_counts, url_filter
+from adfunnel.llm import bpe_codec, components, decontamination, fingerprints, jaccard_join, jobs, language_id, line_dedup, pii, quality, token_counts, url_filter
 from tests.llm import brute
 
 # Absent, empty, blank, repeated and long texts, and text without blanks.
@@ -105,7 +105,7 @@ def test_personal_data_checks_and_context(spark):
 
 def test_fingerprints(spark, texts):
     found = fingerprints.with_next_text(table(spark, texts))
-    keys = found.select("doc_id", *[fingerprints.digests(found[c]).alias(c) for c in ("text", "next")])
+    keys = found.select("doc_id", *[fingerprints.sketch(fingerprints.digests(found[c])).alias(c) for c in ("text", "next")])
     rows = keys.select("doc_id", fingerprints.fingerprint(keys["text"]).alias("own"), fingerprints.likeness(keys["text"], keys["next"]).alias("near")).collect()
     parts = [set(re.findall(fingerprints.PIECE, t or "", re.ASCII)) for t in texts]
     pairs = {i: (parts[i], parts[(i + 1) % len(parts)]) for i in range(len(parts))}
@@ -114,12 +114,37 @@ def test_fingerprints(spark, texts):
     assert own[len(ODD)] == own[len(ODD) + 1] != own[len(ODD) + 2]
 
 
+def test_next_text_with_uneven_ids(spark, monkeypatch):
+    """Ids that lie dense, far apart, below zero, twice and beyond all others; and one that is missing."""
+    monkeypatch.setattr(fingerprints, "BUCKET", 5)
+    monkeypatch.setattr(fingerprints, "RANGES", 7)
+    ids = [None, -(2**62), 2**62, *range(100), *range(10**6, 10**9, 10**7), 5, 5]
+    rows = [(i, f"text {k}") for k, i in enumerate(ids)]
+    rows.sort(key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    found = fingerprints.with_next_text(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {r.text: r.next for r in found} == {a[1]: b[1] for a, b in zip(rows, [*rows[1:], rows[0]], strict=True)}
+
+
+def test_fingerprints_job(spark, texts, tmp_path):
+    """The edited text is exact, and equal texts have equal fingerprints."""
+    folder = tmp_path.as_uri()
+    table(spark, texts).write.parquet(f"{folder}/documents.parquet")
+    found = {r.doc_id: r for r in jobs.compare_fingerprints(spark, folder).collect()}
+    whole = [t or "" for t in texts]
+    for i, text in enumerate(whole):
+        cut = len(text) // 4
+        edited = text[: len(text) - cut] + whole[(i + 1) % len(whole)][:cut]
+        assert (found[i].n_chars, found[i].edited_sha256) == (len(text), brute.sha256(edited)), i
+        assert 0 <= found[i].near_next <= 1 and (found[i].near_edited == 1) == (found[i].fingerprint == found[i].edited_fingerprint)
+    assert jobs.compare_fingerprints(spark, folder).where("doc_id < 0").count() == 0
+
+
 def test_fingerprints_of_edited_paragraphs(spark):
     """One changed place leaves most of a text's digests as they were, however its paragraphs are laid out."""
     unbroken = "".join(random.Random(4).choices("abcdefghij", k=3_000))
     sentences = ". ".join(prose(i, 6) for i in range(9))
     pairs = [(sentences, sentences[: len(sentences) * 3 // 4] + " Other end"), *[(t[:5] + "#" + t[5:], t) for t in (sentences, prose(8, 500), unbroken)]]
-    keys = spark.createDataFrame(pairs, "a string, b string").select(fingerprints.digests(F.col("a")).alias("a"), fingerprints.digests(F.col("b")).alias("b"))
+    keys = spark.createDataFrame(pairs, "a string, b string").select(*[fingerprints.sketch(fingerprints.digests(F.col(c))).alias(c) for c in ("a", "b")])
     assert all(r.near > 0.5 for r in keys.select(fingerprints.likeness(keys["a"], keys["b"]).alias("near")).collect())
 
 
