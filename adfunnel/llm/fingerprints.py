@@ -25,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ENDS = ".!?。！？"  # of sentences
+ENDS = ".!?"  # of sentences; a class with several marks beyond Latin makes the search ten times slower
 # Beyond 96 characters a piece ends with the word. Where no word ends in 48 more, common characters of
 # scripts without blanks, and of codes, end it.
 PIECE = rf"[^\n{ENDS}]{{1,96}}+[^\s{ENDS}]{{0,48}}+[^\s{ENDS}aA0一-俿のกา]{{0,416}}+[^\n{ENDS}]?[{ENDS}]*+|[{ENDS}]++"
@@ -122,8 +122,8 @@ def differing(a: Column, b: Column) -> Column:
 
 def sketch(keys: Column, number: Column | None = None) -> Column:
     """The digests and the smallest table of each segment."""
-    parts = split(keys, segments(F.size(keys)) if number is None else number)
-    return F.transform(parts, lambda own: F.struct(own.alias("keys"), table(own, SIZES[0]).alias("cells")))
+    parts = lambda all_keys: split(all_keys, segments(F.size(all_keys)) if number is None else number)
+    return F.transform(let(keys, parts), lambda own: F.struct(own.alias("keys"), table(own, SIZES[0]).alias("cells")))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -137,10 +137,8 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def fingerprint(sketch: Column) -> Column:
-    """The tables of a sketch as text: count, digests and checksums of every filled cell."""
-    number = lambda x: F.lower(F.hex(x))
-    shown = lambda c: F.when(c["n"] == 0, "-").otherwise(F.concat_ws(":", c["n"].cast("string"), number(c["keys"]), number(c["checks"].bitwiseAND(F.lit(2**32 - 1)))))
-    return F.array_join(F.transform(sketch, lambda part: F.array_join(F.transform(part["cells"], shown), " ")), "\n")
+    """The tables of a sketch as text: count, digests and checksums of every cell."""
+    return F.transform(sketch, lambda part: part["cells"]).cast("string")
 
 
 def range_of(ids: Column, bounds: list[float]) -> Column:

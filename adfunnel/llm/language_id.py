@@ -8,7 +8,7 @@ For each language the log-probabilities of all evidence add up:
 - the host, whose mix of declared languages is smoothed towards that of its
   domain, and this towards that of the whole corpus.
 
-The models are counted over all rows with a declared language, one for every
+The models are counted over all rows that declare a two-letter language code, one for every
 language with ``LEAST_TEXT`` trigrams, however rare it is among the rows. A text
 that fits random bytes better than any language is rejected, and so is one
 without three bytes of content; both have a null ``language`` and a
@@ -60,7 +60,9 @@ def text_models(rows: DataFrame) -> tuple[list[str], np.ndarray]:
 
         return step
 
-    declared = rows.where("declared is not null").select("text", "declared")
+    # The two-letter language codes: whatever else rows declare adds no model.
+    codes = list(rows.sparkSession.sparkContext._jvm.java.util.Locale.getISOLanguages())
+    declared = rows.where(F.col("declared").isin(codes)).select("text", "declared")
     counts = map_batches(declared, start, "declared string, slot long, n long").groupBy("declared", "slot").agg(F.sum("n").alias("n"))
     found = counts.groupBy("declared").agg(F.collect_list("slot").alias("slots"), F.collect_list("n").alias("n"), F.sum("n").alias("total"))
     table = found.where(F.col("total") >= LEAST_TEXT).orderBy("declared").toArrow()

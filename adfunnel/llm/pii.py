@@ -12,7 +12,9 @@ Positions are code points, end exclusive. Absent and empty texts hold nothing.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -89,14 +91,31 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
             yield "local_phone", *m.span()
 
 
+class Taken:
+    """Spans in text order, as starts and the furthest end up to each, so that an overlap is found by its place."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]) -> None:
+        ordered = sorted(spans)
+        self.starts = [s for s, _ in ordered]
+        self.ends = list(accumulate((e for _, e in ordered), max))
+
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
+
+
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """Kind, start, end and score of every span, by kind as in ``KINDS``, then start."""
     found: list[tuple[str, int, int, float]] = []
+    taken, last = Taken([]), ""  # by the kinds before; spans of one kind don't overlap
     for kind, start, end in proposals(text):
         near = text[max(0, start - NEAR) : start], text[end : end + NEAR]
         score = SCORES[kind] + CONTEXT_BONUS * any(map(CONTEXT[kind].search, near))
-        if kind in ADDED_KINDS and (score < MIN_SCORE or any(s < end and start < e for _, s, e, _ in found)):
-            continue
+        if kind in ADDED_KINDS:
+            if kind != last:
+                taken, last = Taken((s, e) for _, s, e, _ in found), kind
+            if score < MIN_SCORE or taken.overlaps(start, end):
+                continue
         found.append((kind, start, end, score))
     return found
 

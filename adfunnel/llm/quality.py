@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from adfunnel.llm.batches import map_batches, texts_of
 
+PART, OVERLAP = 20_000, 2_000  # lines of a long text that are taken at once, and around them
+CELLS = 500_000  # lines, padding included, whose probabilities are computed at once
 TRAIN_DOCS, WINDOW = 1_000, 64  # documents, and lines of a document that are learnt from together
 STEPS, RATE, RIDGE = 200, 0.1, 1e-3
 FEATURES = 10  # of a line itself
@@ -84,19 +86,51 @@ def padded(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return out, lengths
 
 
-def raw_quality(features: list[tuple[np.ndarray, np.ndarray]], weights: np.ndarray, follow: np.ndarray) -> np.ndarray:
-    """Length-weighted share of good lines of each document."""
-    out = np.empty(len(features))
-    order = sorted(range(len(features)), key=lambda i: len(features[i][0]))
-    for k in range(0, len(order), 256):  # documents of like length together
-        part = order[k : k + 256]
-        scores, lengths = padded([features[i][0] @ weights for i in part])
-        good, _ = marginals(scores, lengths, follow)
+def line_scores(text: str, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The score of each line, and the lines' lengths. Long texts are taken in parts, each with the lines around it."""
+    lines = text.split("\n")
+    if len(lines) <= PART:
+        features, lengths = line_features(text)
+        return features @ weights, lengths
+    scores = []
+    for i in range(0, len(lines), PART):
+        before = min(i, 1)
+        features, _ = line_features("\n".join(lines[i - before : i + PART + 1]))
+        scores.append((features @ weights)[before : before + PART])
+    return np.concatenate(scores), np.array([1.0 + len(line) for line in lines])
+
+
+def raw_quality(scored: list[tuple[np.ndarray, np.ndarray]], follow: np.ndarray) -> np.ndarray:
+    """Length-weighted share of good lines of each document, from the scores and lengths of its lines."""
+    out = np.empty(len(scored))
+    order = sorted(range(len(scored)), key=lambda i: len(scored[i][0]))
+    while order:  # the longest first, with as many of like length as fit
+        part = order[-max(1, min(256, CELLS // len(scored[order[-1]][0]))) :]
+        del order[-len(part) :]
+        if len(part) == 1:
+            good = [long_marginals(scored[part[0]][0], follow)]
+        else:
+            good, _ = marginals(*padded([scored[i][0] for i in part]), follow)
         for row, i in zip(good, part, strict=True):
-            out[i] = np.average(row[: len(features[i][1])], weights=features[i][1])
+            out[i] = np.average(row[: len(scored[i][1])], weights=scored[i][1])
     return out
 
 
+def long_marginals(scores: np.ndarray, follow: np.ndarray) -> np.ndarray:
+    """Probability that each line of one text is good, in parts that overlap.
+
+    What a label says about others fades with every line between them: ``OVERLAP``
+    lines away nothing of it is left, so the parts give what the whole text would.
+    """
+    good = []
+    for i in range(0, len(scores), PART):
+        start = max(0, i - OVERLAP)
+        part = scores[start : i + PART + OVERLAP]
+        found, _ = marginals(part[None], np.array([len(part)]), follow)
+        good.append(found[0, i - start : i - start + PART])
+    return np.concatenate(good)
+
+
 def fit(texts: list[str], labels: np.ndarray) -> Model:
     """Maximise the likelihood of the lines' labels, then fit the curve for documents."""
     features = [line_features(t) for t in texts]
@@ -115,7 +149,7 @@ def fit(texts: list[str], labels: np.ndarray) -> Model:
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         theta += RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     weights, follow = theta[:-4], theta[-4:].reshape(2, 2)
-    quality = np.column_stack([raw_quality(features, weights, follow), np.ones(len(texts))])
+    quality = np.column_stack([raw_quality([(x @ weights, n) for x, n in features], follow), np.ones(len(texts))])
     curve = np.zeros(2)
     for _ in range(50):  # Newton's method
         p = 1 / (1 + np.exp(-quality @ curve))
@@ -141,7 +175,7 @@ def score_quality(docs: DataFrame, model: Model) -> DataFrame:
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             texts, out = texts_of(batch.column(1)), []
             for i in range(0, len(texts), 1_000):
-                quality = raw_quality([line_features(t) for t in texts[i : i + 1_000]], model.weights, model.follow)
+                quality = raw_quality([line_scores(t, model.weights) for t in texts[i : i + 1_000]], model.follow)
                 out.append(1 / (1 + np.exp(-(model.slope * quality + model.offset))))
             return pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(out))], ["doc_id", "score"])
 

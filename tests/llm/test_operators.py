@@ -3,10 +3,14 @@
 All texts, addresses and numbers here are made up for the tests.
 """
 
+import itertools
 import os
 import random
 import re
+import resource
+import time
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -204,6 +208,13 @@ def test_rare_languages(spark):
     assert found == {3_999: ("en", True), 4_000: ("el", True), 4_001: ("el", True), 4_002: ("ru", True)}
 
 
+def test_made_up_codes_add_no_model(spark):
+    """Only real language codes have a model, so their number is bounded."""
+    rows = [(i, prose(i, 300), "en" if i < 3 else f"code{i}", None, None) for i in range(60)]
+    evidence = spark.createDataFrame(rows, EVIDENCE)
+    assert language_id.text_models(evidence)[0] == ["en"]
+
+
 def test_no_declared_language(spark):
     """Without models nothing is known about a text, so it stays; one without content goes."""
     rows = [(0, prose(1, 90), None, None, None), (1, " ", None, None, "a.org"), (2, None, None, "en", None)]
@@ -224,6 +235,40 @@ def test_quality(spark):
     assert quality.train(docs, labels.limit(0)).offset == 0
 
 
+def test_line_probabilities_match_all_labelings():
+    r = np.random.default_rng(1)
+    scores, follow = r.normal(size=7), r.normal(size=(2, 2))
+    ways = list(itertools.product([0, 1], repeat=7))
+    weight = np.array([np.exp(scores @ w + sum(follow[a, b] for a, b in itertools.pairwise(w))) for w in ways])
+    want = weight @ np.array(ways) / weight.sum()
+    assert np.allclose(quality.marginals(scores[None], np.array([7]), follow)[0][0], want)
+
+
+def test_parts_of_a_long_text_give_what_the_whole_does(monkeypatch):
+    r = np.random.default_rng(2)
+    text, weights, follow = "\n".join(prose(i, i % 9) for i in range(900)), r.normal(size=4 * quality.FEATURES + 1), r.normal(size=(2, 2))
+    whole = quality.raw_quality([quality.line_scores(text, weights)] * 2, follow)
+    monkeypatch.setattr(quality, "PART", 100)
+    monkeypatch.setattr(quality, "OVERLAP", 80)
+    monkeypatch.setattr(quality, "CELLS", 1)
+    assert np.allclose(quality.raw_quality([quality.line_scores(text, weights)] * 2, follow), whole)
+
+
+def test_a_text_of_many_lines_beside_short_ones():
+    """The work space doesn't grow with the longest text times the number of texts."""
+    model = quality.Model(np.zeros(4 * quality.FEATURES + 1), np.zeros((2, 2)), 1.0, 0.0)
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss  # in KB
+    found = quality.raw_quality([quality.line_scores(t, model.weights) for t in ["short"] * 255 + ["x\n" * 150_000]], model.follow)
+    assert np.allclose(found, 0.5) and resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 300_000
+
+
+def test_personal_data_in_a_text_of_many_numbers():
+    """The time grows with the text, not with the square of its numbers."""
+    started = time.monotonic()
+    found = pii.find_spans("call 030 555 0199 now, " * 100_000)
+    assert len(found) == 100_000 and time.monotonic() - started < 30
+
+
 def test_similar_documents(spark, texts):
     found = jaccard_join.similar_documents(table(spark, texts)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute.linked_groups(dict(enumerate(texts)))
