@@ -11,8 +11,8 @@ left. If the rest cannot be taken apart, larger tables are tried, and after the
 largest the digests themselves are compared.
 
 Large sets are split by digest into segments of about ``PER_SEGMENT`` each, so
-the work grows with the text and not with its square. Each table is built once and
-serves all comparisons; only beside a text of more segments is it made anew. An
+the work grows with the text and not with its square. The tables of a fingerprint serve
+its comparisons too; only beside a text of more segments are they made anew. An
 absent text counts as empty; two texts without pieces are alike.
 
 Everything runs as built-in expressions inside Spark.
@@ -29,8 +29,9 @@ ENDS = ".!?"  # of sentences; a class with several marks beyond Latin makes the
 # Beyond 48 characters a piece ends with the word. Where no word ends in 48 more, common characters of
 # scripts without blanks, and of codes, end it.
 PIECE = rf"[^\n{ENDS}]{{1,48}}+[^\s{ENDS}]{{0,48}}+[^\s{ENDS}aA0一-俿のกา]{{0,416}}+[^\n{ENDS}]?[{ENDS}]*+|[{ENDS}]++"
-PER_SEGMENT = 8
-SIZES = (8, 16, 32, 64, 128, 256, 512)  # cells in each of the three parts of a table
+PER_SEGMENT = 4
+SIZES = (4, 8, 16, 32, 64, 128, 256, 512)  # cells in each of the three parts of a table
+CELLS = "array<struct<n: int, keys: bigint, checks: int>>"
 ROUNDS = 12
 BUCKET, RANGES = 200, 1_024  # documents that are put in order together, and ranges of ids with as many documents each
 
@@ -78,21 +79,22 @@ def less(a: Column, b: Column) -> Column:
     return cell(a["n"] - b["n"], a["keys"].bitwiseXOR(b["keys"]), a["checks"].bitwiseXOR(b["checks"]))
 
 
-def places(key: Column, size: int) -> Column:
-    """The three cells of a key, one in each part of the table."""
-    return F.array(*[F.shiftrightunsigned(key, 20 + 14 * part).bitwiseAND(F.lit(size - 1)).cast("int") + part * size for part in range(3)])
+def spread(items: Column, key: Callable[[Column], Column], size: int) -> Column:
+    """Each item with its three cells, one in each part of the table."""
+    place = lambda x, part: F.shiftrightunsigned(key(x), 20 + 14 * part).bitwiseAND(F.lit(size - 1)).cast("int") + part * size
+    return F.transform(items, lambda x: F.struct(x.alias("item"), *[place(x, part).alias(f"at{part}") for part in range(3)]))
 
 
-def spread(items: Column, key: Callable[[Column], Column], size: int) -> Column:
-    """Each item with its cells."""
-    return F.transform(items, lambda x: F.struct(x.alias("item"), places(key(x), size).alias("at")))
+def fold(found: Column, start: Column, i: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``start`` after ``use`` of every item that has the cell ``i``."""
+    has = lambda x: (x["at0"] == i) | (x["at1"] == i) | (x["at2"] == i)
+    return F.aggregate(found, start, lambda c, x: F.when(has(x), use(c, x["item"])).otherwise(c))
 
 
 def table(keys: Column, size: int) -> Column:
     empty = cell(F.lit(0), F.lit(0).cast("long"), F.lit(0))
     more = lambda a, b: cell(a["n"] + b["n"], a["keys"].bitwiseXOR(b["keys"]), a["checks"].bitwiseXOR(b["checks"]))
-    fill = lambda found, i: F.aggregate(F.filter(found, lambda x: F.array_contains(x["at"], i)), empty, lambda c, x: more(c, x["item"]))
-    cells = lambda found: F.transform(F.sequence(F.lit(0), F.lit(3 * size - 1)), lambda i: fill(found, i))
+    cells = lambda found: F.transform(F.sequence(F.lit(0), F.lit(3 * size - 1)), lambda i: fold(found, empty, i, more))
     return let(spread(F.transform(keys, entry), lambda x: x["keys"], size), cells)
 
 
@@ -104,8 +106,7 @@ def peeled(cells: Column, size: int) -> Column:
 
     def step(s: Column, _: Column) -> Column:
         alone = F.array_distinct(F.filter(s["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["checks"] == F.hash(c["keys"]))))
-        rest = lambda found, c, i: F.aggregate(F.filter(found, lambda x: F.array_contains(x["at"], i)), c, lambda a, x: less(a, x["item"]))
-        take = lambda found: let(spread(found, lambda x: x["keys"], size), lambda at: F.transform(s["cells"], lambda c, i: rest(at, c, i)))
+        take = lambda found: let(spread(found, lambda x: x["keys"], size), lambda at: F.transform(s["cells"], lambda c, i: fold(at, c, i, less)))
         further = lambda found: F.when(F.size(found) == 0, state(s["cells"], s["n"], True)).otherwise(state(take(found), s["n"] + F.size(found), False))
         return F.when(s["over"], s).otherwise(let(alone, further))
 
@@ -115,21 +116,29 @@ def peeled(cells: Column, size: int) -> Column:
 
 def differing(a: Column, b: Column) -> Column:
     """How many digests are in one of two segments only: found from their tables, or else from larger ones."""
+    cells = lambda own: F.coalesce(own["cells"], table(own["keys"], SIZES[0]))
     attempts = [peeled(F.zip_with(table(a["keys"], size), table(b["keys"], size), less), size) for size in SIZES[1:]]
     exactly = F.size(F.array_except(a["keys"], b["keys"])) + F.size(F.array_except(b["keys"], a["keys"]))
-    return F.coalesce(peeled(F.zip_with(a["cells"], b["cells"], less), SIZES[0]), *attempts, exactly)
+    found = F.coalesce(peeled(F.zip_with(cells(a), cells(b), less), SIZES[0]), *attempts, exactly)
+    one_empty = (F.size(a["keys"]) == 0) | (F.size(b["keys"]) == 0)
+    return F.when(one_empty, F.size(a["keys"]) + F.size(b["keys"])).otherwise(found)
 
 
-def sketch(keys: Column, number: Column | None = None) -> Column:
-    """The digests and the smallest table of each segment."""
+def without_tables(keys: Column, number: Column | None = None) -> Column:
+    """A sketch of the digests of each segment alone. Comparisons make the tables that they need."""
     parts = lambda all_keys: split(all_keys, segments(F.size(all_keys)) if number is None else number)
-    return F.transform(let(keys, parts), lambda own: F.struct(own.alias("keys"), table(own, SIZES[0]).alias("cells")))
+    return F.transform(let(keys, parts), lambda own: F.struct(own.alias("keys"), F.lit(None).cast(CELLS).alias("cells")))
+
+
+def sketch(keys: Column) -> Column:
+    """The digests and the smallest table of each segment."""
+    return F.transform(without_tables(keys), lambda own: F.struct(own["keys"].alias("keys"), table(own["keys"], SIZES[0]).alias("cells")))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of all digests of two texts that both have, found from their sketches."""
     number = F.greatest(F.size(a), F.size(b))
-    fine = lambda own: F.when(F.size(own) == number, own).otherwise(sketch(F.flatten(own["keys"]), number.cast("long")))
+    fine = lambda own: F.when(F.size(own) == number, own).otherwise(without_tables(F.flatten(own["keys"]), number.cast("long")))
     total = lambda own: F.aggregate(own["keys"], F.lit(0), lambda n, keys: n + F.size(keys))
     different = F.aggregate(F.zip_with(fine(a), fine(b), differing), F.lit(0), lambda n, d: n + d)
     share = lambda x: F.when(x["both"] == 0, 1.0).otherwise((x["both"] - x["d"]) / (x["both"] + x["d"]))

@@ -132,7 +132,11 @@ def compare_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     changed = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - changed), F.substring("next", F.lit(1), changed))
     versions = texts.select("doc_id", n.cast("long").alias("n_chars"), "text", edited.alias("edited"), "next")
-    sketches = versions.select("doc_id", "n_chars", sha256(F.col("edited")).alias("edited_sha256"), *[fingerprints.sketch(fingerprints.digests(F.col(c))).alias(c) for c in ("text", "edited", "next")])
+    sketches = versions.select(
+        "doc_id", "n_chars", sha256(F.col("edited")).alias("edited_sha256"),
+        *[fingerprints.sketch(fingerprints.digests(F.col(c))).alias(c) for c in ("text", "edited")],
+        fingerprints.without_tables(fingerprints.digests(F.col("next"))).alias("next"),
+    )
     return sketches.select(
         "doc_id",
         "n_chars",
